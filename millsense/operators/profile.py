@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from millsense.functions.features import power_w, temp_diff
 from millsense.operators.common import inline_rows, to_long
 from millsense.schema import LABEL, SENSORS, TYPE
+from millsense.session import ship_package
 
 PRODUCT_TYPES = ["L", "M", "H"]
 CORRELATION_COLUMNS = [*SENSORS, LABEL]
@@ -375,6 +376,7 @@ def gaussian_kde(values: DataFrame, spec: DataFrame, points: int = 200) -> DataF
     NumPy (a dense 200-point inner product that SQL could only do by copying
     every row 200 times), and one aggregation adds the partial sums.
     """
+    ship_package(values.sparkSession)
     distinct = values.groupBy("key", "value").agg(F.count(F.lit(1)).alias("cnt"))
     # One row per key (columns x groups): a fixed, small table.
     joined = distinct.join(F.broadcast(spec.select("key", "lo", "step", "h")), on="key").withColumn(

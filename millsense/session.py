@@ -77,3 +77,33 @@ def ensure_checkpoint_dir(spark: SparkSession, default_root: str) -> str:
     except RuntimeError:
         spark.sparkContext.setCheckpointDir(default_root)
         return checkpoint_root(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Pandas UDFs and ``mapInPandas`` functions defined here run in executor
+    Python processes; ``addPyFile`` sends them a zip of the package.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="millsense-pkg-")
+    archive = os.path.join(folder, "millsense.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
