@@ -47,12 +47,12 @@ def to_long(
 def running_totals(
     df: DataFrame,
     partition_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     sum_cols: Sequence[str],
     bucket: Column,
     descending: bool = True,
 ) -> DataFrame:
-    """Running sums of ``sum_cols`` within ``partition_cols``, ordered by a unique ``order_col``.
+    """Running sums of ``sum_cols`` within ``partition_cols``, ordered by unique ``order_col`` values.
 
     A window partitioned only by a few keys would put each key's rows in one
     task. Instead rows are split into ``bucket`` ranges that are monotone in
@@ -73,11 +73,73 @@ def running_totals(
         *part,
         *[F.coalesce(F.sum(f"_bt_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    oorder = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy(*part).orderBy(oorder).rowsBetween(Window.unboundedPreceding, 0)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    oorder = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    inside = Window.partitionBy(*part).orderBy(*oorder).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.select("*", *[F.sum(c).over(inside).alias(f"_loc_{c}") for c in sum_cols])
     joined = local.join(offsets, on=part, how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.col(f"_loc_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None, buckets: int = 4096, max_collect: int = 100_000) -> float | None:
+    """Linearly interpolated quantile at position q x (n - 1) of the sorted non-null values.
+
+    Exact without holding every value in one place: each pass counts values
+    in equal-width buckets of the current range (one small aggregation),
+    keeps the bucket holding the wanted rank, and repeats until the range
+    holds at most ``max_collect`` values or a single repeated value. Two
+    passes usually suffice for continuous scores; ties cost nothing.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    if n is None:
+        n = values.count()
+    if n == 0:
+        return None
+    pos = q * (n - 1)
+    lo_rank = int(pos // 1)
+    hi_rank = min(lo_rank + 1, n - 1)
+    frac = pos - lo_rank
+
+    def value_at(rank: int) -> float:
+        lo, hi, below = None, None, 0  # current range [lo, hi] and values below it
+        stats = values.agg(F.min("v"), F.max("v")).first()
+        lo, hi = float(stats[0]), float(stats[1])
+        while True:
+            in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+            if lo == hi:
+                return lo
+            width = (hi - lo) / buckets
+            b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+            counts = (
+                in_range.groupBy(b.alias("b"))
+                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+                .orderBy("b")
+                .collect()
+            )
+            running = below
+            for row in counts:
+                if running + row["c"] > rank:
+                    if row["c"] <= max_collect or row["mn"] == row["mx"]:
+                        if row["mn"] == row["mx"]:
+                            return float(row["mn"])
+                        inside = (
+                            in_range.where((F.col("v") >= row["mn"]) & (F.col("v") <= row["mx"]))
+                            .orderBy("v")
+                            .limit(rank - running + 1)
+                            .collect()
+                        )
+                        return float(inside[-1]["v"])
+                    lo, hi, below = float(row["mn"]), float(row["mx"]), running
+                    break
+                running += row["c"]
+            else:
+                return hi
+
+    low = value_at(lo_rank)
+    if frac == 0 or hi_rank == lo_rank:
+        return low
+    high = value_at(hi_rank)
+    return low + (high - low) * frac
