@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def nan_to_null(col: Column | str) -> Column:
     """A double column with NaN turned into NULL, so NULL is the only missing value."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c.cast("double"), NULL_DOUBLE)
+    return F.nanvl(c.cast("double"), null_double())
 
 
 def is_missing(col: Column | str) -> Column:
