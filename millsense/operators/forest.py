@@ -42,7 +42,9 @@ def average_path(k) -> np.ndarray:
 def mean_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
     """Mean path length over all trees for each row of ``x`` (rows x features).
 
-    A value below the cut goes left, anything else (including NaN) right.
+    A value below the cut goes left, anything else (including NaN, or a
+    missing cut) right. A split node whose chosen child is missing ends the
+    walk and counts as the row's leaf.
     """
     n = x.shape[0]
     if n == 0:
@@ -56,7 +58,10 @@ def mean_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
             break
         values = x[rows, np.where(split, f, 0)]
         nxt = np.where(values < model.cut[idx], model.left[idx], model.right[idx])
-        idx = np.where(split, nxt, idx)
+        moved = split & (nxt >= 0)
+        if not moved.any():
+            break
+        idx = np.where(moved, nxt, idx)
     leaf_path = model.depth + average_path(model.size)
     return leaf_path[idx].mean(axis=1)
 

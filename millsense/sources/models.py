@@ -97,9 +97,13 @@ def forest_from_nodes(nodes, params: dict[str, float], features: list[str] | Non
     g = base + pdf["node"].to_numpy()
     is_split = pdf["feature"].notna().to_numpy()
     feat[g[is_split]] = [index[f] for f in pdf.loc[is_split, "feature"]]
-    cut[g[is_split]] = pdf.loc[is_split, "cut"].to_numpy(dtype=float)
-    left[g[is_split]] = base[is_split] + pdf.loc[is_split, "left_child"].to_numpy(dtype=np.int64)
-    right[g[is_split]] = base[is_split] + pdf.loc[is_split, "right_child"].to_numpy(dtype=np.int64)
+    # A missing cut compares as "not below" (NaN); a missing child is -1 and ends the walk there.
+    cut[g[is_split]] = pdf.loc[is_split, "cut"].to_numpy(dtype=float, na_value=np.nan)
+    for col, target in (("left_child", left), ("right_child", right)):
+        child = pdf.loc[is_split, col]
+        known = child.notna().to_numpy()
+        rows = g[is_split][known]
+        target[rows] = base[is_split][known] + child[known].to_numpy(dtype=np.int64)
     depth[g] = pdf["depth"].to_numpy(dtype=float)
     size[g] = pdf["size"].to_numpy(dtype=float)
     return ForestModel(
