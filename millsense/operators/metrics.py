@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from millsense.functions.numeric import div_or_zero
 from millsense.operators.common import running_totals
+from millsense.session import ensure_rdd_checkpoint_dir
 
 # Candidates for the deployed model, in tie-break order; the unweighted
 # logistic regression is never deployed.
@@ -100,6 +101,10 @@ def score_counts(df: DataFrame, model="model", label="label", score="probability
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     ).withColumn("one", F.lit(1).cast("bigint"))
+    # One row per model and distinct score: checkpointed once to the shared
+    # folder, so the branches below reread it instead of rescanning the log.
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
     bucket = F.least(
         F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(-1)), F.lit(SCORE_BUCKETS)
     ).cast("int")

@@ -158,11 +158,14 @@ def box_stats(df: DataFrame) -> DataFrame:
     joined = values.join(F.broadcast(quartiles), on=["sensor", LABEL])
     v = F.col("value")
     fences = joined.groupBy("sensor", LABEL).agg(
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("lo_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("hi_fence"), v)).alias("whisker_high"),
         F.count_if((v < F.col("lo_fence")) | (v > F.col("hi_fence"))).alias("beyond"),
     )
-    return quartiles.join(fences, on=["sensor", LABEL]).select(
+    return fences.select(
         "sensor",
         F.col(LABEL).cast("int").alias("label"),
         "q1",

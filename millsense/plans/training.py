@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,23 @@ class Prepared:
     train_counts: dict[int, int]
 
 
+def eligible_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible readings, written once per input table to the shared registry and reread.
+
+    Splits, folds, scaling and tuning all start from this table; writing it
+    once cuts their lineage back to the raw scan and de-duplication shuffle.
+    The registry key covers the input's path, size and modification time.
+    """
+    from millsense.plans.registry import registry_dir, table_exists
+
+    path = posixpath.join(registry_dir(spark, tables_dir, "eligible"), "eligible")
+    if not table_exists(spark, path):
+        split_ops.eligible_readings(read_telemetry(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def prepare(spark: SparkSession, tables_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Prepared:
-    eligible = split_ops.eligible_readings(read_telemetry(spark, tables_dir))
+    eligible = eligible_table(spark, tables_dir)
     counts = split_ops.class_counts(eligible)
     split = split_ops.stratified_split(eligible, test_share, seed, counts=counts)
     train_counts = split_ops.train_quotas(counts, test_share)
