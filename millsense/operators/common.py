@@ -84,62 +84,68 @@ def running_totals(
     )
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None, buckets: int = 4096, max_collect: int = 100_000) -> float | None:
+def exact_quantile(
+    df: DataFrame,
+    col: str,
+    q: float,
+    n: int | None = None,
+    lo: float | None = None,
+    hi: float | None = None,
+    buckets: int = 4096,
+    max_collect: int = 100_000,
+) -> float | None:
     """Linearly interpolated quantile at position q x (n - 1) of the sorted non-null values.
 
     Exact without holding every value in one place: each pass counts values
     in equal-width buckets of the current range (one small aggregation),
-    keeps the bucket holding the wanted rank, and repeats until the range
-    holds at most ``max_collect`` values or a single repeated value. Two
-    passes usually suffice for continuous scores; ties cost nothing.
+    keeps the bucket range holding the two ranks the interpolation needs, and
+    repeats until that range holds at most ``max_collect`` values or a single
+    repeated value, which are then read in order. Pass ``n``, ``lo`` and
+    ``hi`` (count, minimum, maximum) when they are already known.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    if n is None:
-        n = values.count()
+    if n is None or lo is None or hi is None:
+        stats = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+        n, lo, hi = int(stats[0]), stats[1], stats[2]
     if n == 0:
         return None
     pos = q * (n - 1)
-    lo_rank = int(pos // 1)
-    hi_rank = min(lo_rank + 1, n - 1)
-    frac = pos - lo_rank
-
-    def value_at(rank: int) -> float:
-        lo, hi, below = None, None, 0  # current range [lo, hi] and values below it
-        stats = values.agg(F.min("v"), F.max("v")).first()
-        lo, hi = float(stats[0]), float(stats[1])
-        while True:
-            in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            if lo == hi:
-                return lo
-            width = (hi - lo) / buckets
-            b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
-            counts = (
-                in_range.groupBy(b.alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                .orderBy("b")
+    r_lo = int(pos // 1)
+    r_hi = min(r_lo + 1, n - 1)
+    frac = pos - r_lo
+    lo, hi, below = float(lo), float(hi), 0  # current range and count of values below it
+    while True:
+        if lo == hi:
+            return lo
+        in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        width = (hi - lo) / buckets
+        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+        counts = (
+            in_range.groupBy(b.alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
+            .orderBy("b")
+            .collect()
+        )
+        running, first, last, first_below, held = below, None, None, below, 0
+        for row in counts:
+            if first is None and running + row["c"] > r_lo:
+                first, first_below = row, running
+            if first is not None:
+                held += row["c"]
+                last = row
+                if running + row["c"] > r_hi:
+                    break
+            running += row["c"]
+        new_lo, new_hi = float(first["mn"]), float(last["mx"])
+        if held <= max_collect or new_lo == new_hi or (new_lo, new_hi) == (lo, hi):
+            need = r_hi - first_below + 1
+            inside = (
+                in_range.where((F.col("v") >= new_lo) & (F.col("v") <= new_hi))
+                .orderBy("v")
+                .limit(need)
                 .collect()
             )
-            running = below
-            for row in counts:
-                if running + row["c"] > rank:
-                    if row["c"] <= max_collect or row["mn"] == row["mx"]:
-                        if row["mn"] == row["mx"]:
-                            return float(row["mn"])
-                        inside = (
-                            in_range.where((F.col("v") >= row["mn"]) & (F.col("v") <= row["mx"]))
-                            .orderBy("v")
-                            .limit(rank - running + 1)
-                            .collect()
-                        )
-                        return float(inside[-1]["v"])
-                    lo, hi, below = float(row["mn"]), float(row["mx"]), running
-                    break
-                running += row["c"]
-            else:
-                return hi
-
-    low = value_at(lo_rank)
-    if frac == 0 or hi_rank == lo_rank:
-        return low
-    high = value_at(hi_rank)
-    return low + (high - low) * frac
+            v_lo = float(inside[r_lo - first_below]["v"])
+            v_hi = float(inside[r_hi - first_below]["v"])
+            return v_lo if frac == 0 else v_lo + (v_hi - v_lo) * frac
+        lo, hi, below = new_lo, new_hi, first_below
