@@ -35,15 +35,16 @@ ROWS_PER_BUCKET = 1_000_000
 def eligible_readings(curated: DataFrame, key: str = KEY, label: str = LABEL, time_col: str = READ_AT) -> DataFrame:
     """Readings fit for modelling, one row per udi.
 
-    One shuffle by udi serves both the removal of exact repeats and the
-    choice of the latest reading per udi.
+    Exact repeats are removed first with a map-side partial aggregation, so a
+    large group of copies collapses before any shuffle; a window by udi then
+    keeps each udi's strictly latest reading.
     """
     cond = F.col(key).isNotNull() & F.col(label).isin(0, 1) & F.col(TYPE).isin(*TYPE_LEVELS)
     for s in SENSORS:
         cond = cond & present(s)
     rows = curated.where(cond)
     columns = rows.columns
-    unique_rows = rows.repartition(key).dropDuplicates(columns)
+    unique_rows = rows.dropDuplicates(columns)
     by_key = Window.partitionBy(key)
     latest_first = by_key.orderBy(F.col(time_col).desc_nulls_last())
     ranked = unique_rows.select(
@@ -59,7 +60,10 @@ def eligible_readings(curated: DataFrame, key: str = KEY, label: str = LABEL, ti
 
 
 def _bucket_bits(n: int, rows_per_bucket: int) -> int:
-    return int(min(20, max(4, math.ceil(math.log2(max(n, 1) / rows_per_bucket)) if n > rows_per_bucket else 4)))
+    """Hash bits for the rank buckets: at least 16 buckets, about ``rows_per_bucket`` rows each, at most 2^20."""
+    if n <= rows_per_bucket * 16:
+        return 4
+    return min(20, math.ceil(math.log2(n / rows_per_bucket)))
 
 
 def seeded_ranks(
@@ -174,13 +178,3 @@ def class_weight_table(counts: dict[int, int]) -> list[tuple[int, int, float, fl
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     pos_weight = n0 / n1 if n1 else None
     return [(c, counts[c], n / (2.0 * counts[c]), pos_weight) for c in sorted(counts) if counts[c] > 0]
-
-
-def balanced_weight_column(counts: dict[int, int], label: str = LABEL):
-    """Per-row balanced class weight n / (2 x count of the row's label)."""
-    n = sum(counts.values())
-    w = F.lit(None).cast("double")
-    for c, cnt in counts.items():
-        if cnt:
-            w = F.when(F.col(label) == c, F.lit(n / (2.0 * cnt))).otherwise(w)
-    return w
