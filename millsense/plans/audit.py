@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millsense.operators import quality
-from millsense.sources.reports import new_run_dir, report_path, write_and_read_back
+from millsense.sources.reports import new_run_dir, report_path, write_and_read_back, write_report
 from millsense.sources.tables import read_table
 from millsense.sources.telemetry import curate_telemetry, read_telemetry
 
@@ -25,7 +25,7 @@ def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "telemetry")
     report = quality.data_quality_audit(raw, curate_telemetry(raw))
     run = new_run_dir(spark, "data_quality_audit")
-    return write_and_read_back(spark, report, report_path(run, "data_quality_report"))
+    return write_report(spark, report, run, "data_quality_report")
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:

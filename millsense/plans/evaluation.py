@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millsense.operators import metrics
-from millsense.sources.reports import new_run_dir, report_path, write_and_read_back
+from millsense.sources.reports import new_run_dir, write_report
 from millsense.sources.tables import read_table
 
 
@@ -47,7 +47,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six metrics per logged model, ranked by F1; writes the comparison report."""
     table = metrics.compare_models(_log(spark, tables_dir))
     run = new_run_dir(spark, "compare_models")
-    return write_and_read_back(spark, table, report_path(run, "model_comparison"))
+    return write_report(spark, table, run, "model_comparison")
 
 
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from millsense.functions.encoding import type_indicator_columns
 from millsense.functions.features import feature_columns, require_columns
 from millsense.operators import profile
 from millsense.schema import DERIVED, LEAKAGE_COLUMNS, SENSORS, TYPE
-from millsense.sources.reports import new_run_dir, report_path, write_and_read_back
+from millsense.sources.reports import new_run_dir, write_report
 from millsense.sources.tables import read_table
 from millsense.sources.telemetry import curate_telemetry, read_telemetry
 
@@ -78,5 +78,5 @@ def eda_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class balance, failure rate per type, medians per label and label correlations; writes the report."""
     report = profile.eda_profile(read_telemetry(spark, tables_dir))
     run = new_run_dir(spark, "eda_profile_report")
-    return write_and_read_back(spark, report, report_path(run, "eda_profile_report"))
+    return write_report(spark, report, run, "eda_profile_report")
 

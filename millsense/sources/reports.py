@@ -35,3 +35,19 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
 
 def report_path(run_dir: str, name: str) -> str:
     return posixpath.join(run_dir, name)
+
+
+def write_report(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
+    """Write a report as Parquet and as one JSON file; return the Parquet copy read back.
+
+    Reports are small (one row per check, model or bin), so a single JSON
+    file per report is cheap and easy to hand to other tools.
+    """
+    table = write_and_read_back(spark, df, report_path(run_dir, name))
+    table.coalesce(1).write.mode("errorifexists").json(report_path(run_dir, f"{name}.json"))
+    return table
+
+
+def read_json_report(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a JSON report back with an explicit schema (no inference)."""
+    return spark.read.schema(schema).json(path)

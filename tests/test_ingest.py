@@ -76,3 +76,16 @@ def test_diagnosis_rules(spark):
     assert out[3] == ("NORMAL", ["nominal"])
     assert out[4] == ("ELEVATED RISK", ["wear", "torque"])
     assert out[5] == ("NORMAL", ["nominal", "outlier"])
+
+
+def test_report_written_as_parquet_and_json(spark):
+    from millsense.plans import audit
+    from millsense.sources.reports import read_json_report
+
+    folder = __import__("conftest").tables_dir("sf0.001")
+    report = audit.data_quality_audit(spark, folder)
+    path = report.inputFiles()[0].rsplit("/", 1)[0]
+    back = read_json_report(spark, path + ".json", "section string, item string, metric string, value double")
+    assert back.count() == report.count() > 0
+    verdict = report.where("section = 'verdict'").first()
+    assert verdict["value"] in (0.0, 1.0)
