@@ -149,3 +149,17 @@ def exact_quantile(
             v_hi = float(inside[r_hi - first_below]["v"])
             return v_lo if frac == 0 else v_lo + (v_hi - v_lo) * frac
         lo, hi, below = new_lo, new_hi, first_below
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """At least one partition per core before a CPU-heavy Python stage.
+
+    A small table stored as one Parquet row group is read as one partition,
+    which would run a forest walk or kernel sum in a single task. Only then
+    is it spread round-robin; a large input already has more partitions than
+    cores and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

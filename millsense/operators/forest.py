@@ -39,30 +39,40 @@ def average_path(k) -> np.ndarray:
     return out
 
 
+def _walk_arrays(model: ForestModel):
+    """Per-node arrays for a mask-free walk: leaves and missing children point to themselves."""
+    cached = getattr(model, "_walk", None)
+    if cached is not None:
+        return cached
+    own = np.arange(len(model.feature), dtype=np.int64)
+    is_split = model.feature >= 0
+    left = np.where(is_split & (model.left >= 0), model.left, own)
+    right = np.where(is_split & (model.right >= 0), model.right, own)
+    feature = np.where(is_split, model.feature, 0)
+    leaf_path = model.depth + average_path(model.size)
+    model._walk = (feature, model.cut, left, right, leaf_path)
+    return model._walk
+
+
 def mean_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
     """Mean path length over all trees for each row of ``x`` (rows x features).
 
     A value below the cut goes left, anything else (including NaN, or a
     missing cut) right. A split node whose chosen child is missing ends the
-    walk and counts as the row's leaf.
+    walk and counts as the row's leaf. All trees advance together, one
+    level per step, for the whole batch.
     """
     n = x.shape[0]
     if n == 0:
         return np.zeros(0)
+    feature, cut, left, right, leaf_path = _walk_arrays(model)
+    width = x.shape[1]
+    flat = np.ascontiguousarray(x, dtype=float).ravel()
+    base = (np.arange(n, dtype=np.int64) * width)[:, None]
     idx = np.broadcast_to(model.roots, (n, model.n_trees)).copy()
-    rows = np.arange(n)[:, None]
-    for _ in range(model.max_depth + 1):
-        f = model.feature[idx]
-        split = f >= 0
-        if not split.any():
-            break
-        values = x[rows, np.where(split, f, 0)]
-        nxt = np.where(values < model.cut[idx], model.left[idx], model.right[idx])
-        moved = split & (nxt >= 0)
-        if not moved.any():
-            break
-        idx = np.where(moved, nxt, idx)
-    leaf_path = model.depth + average_path(model.size)
+    for _ in range(model.max_depth):
+        values = flat[base + feature[idx]]
+        idx = np.where(values < cut[idx], left[idx], right[idx])
     return leaf_path[idx].mean(axis=1)
 
 
