@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from millsense.functions.features import power_w, temp_diff
 from millsense.operators.common import inline_rows, to_long
 from millsense.schema import LABEL, SENSORS, TYPE
-from millsense.session import ship_package
+from millsense.session import ensure_rdd_checkpoint_dir, ship_package
 
 PRODUCT_TYPES = ["L", "M", "H"]
 CORRELATION_COLUMNS = [*SENSORS, LABEL]
@@ -327,6 +327,9 @@ def histogram(df: DataFrame) -> DataFrame:
         F.when(rng > 0, F.col("vmax")).otherwise(F.col("vmax") + 0.5).alias("hi_edge"),
         k.alias("k"),
     ).withColumn("width", (F.col("hi_edge") - F.col("lo")) / F.col("k"))
+    # One row per column; checkpointed so its three uses do not rescan the input.
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    spec = spec.checkpoint(eager=True)
     bins = equal_width_bins(values, ["column"], spec.select("column", "lo", "width", "k", "hi_edge"))
     return bins.join(F.broadcast(spec.select("column", "n", "mean", "median", "width")), on="column").select(
         "column",
@@ -406,9 +409,12 @@ def kde_spec(values: DataFrame, points: int = 200, pad_bandwidths: float = 0.0)
     h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     lo = F.col("vmin") - F.lit(pad_bandwidths) * F.col("h")
     hi = F.col("vmax") + F.lit(pad_bandwidths) * F.col("h")
-    return stats.withColumn("h", h).select(
+    spec = stats.withColumn("h", h).select(
         "key", "n", "h", lo.alias("lo"), ((hi - lo) / F.lit(points - 1)).alias("step")
     )
+    # One row per key; checkpointed so its two uses do not rescan the input.
+    ensure_rdd_checkpoint_dir(values.sparkSession)
+    return spec.checkpoint(eager=True)
 
 
 def kernel_density(df: DataFrame, points: int = 200) -> DataFrame:
