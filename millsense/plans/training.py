@@ -105,13 +105,12 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-feature arrays, unscaled and standardised; saves both fitted preprocessors."""
     prep = prepare(spark, tables_dir)
-    from millsense.operators.preprocess import PhysicalFeatures
+    from millsense.operators.preprocess import PopulationScalerModel
 
-    feats = PhysicalFeatures().transform(prep.eligible)
-    scaled_cols = [f"{c}{SCALED_SUFFIX}" for c in NUMERIC_FEATURES]
-    scaler = PopulationScaler(inputCols=NUMERIC_FEATURES, outputCols=scaled_cols).fit(feats)
     run = new_run_dir(spark, "feature_preprocessor")
     tree_preprocessor().fit(prep.eligible).write().save(report_path(run, "tree_preprocessor"))
-    linear_preprocessor().fit(prep.eligible).write().save(report_path(run, "linear_preprocessor"))
+    linear = linear_preprocessor().fit(prep.eligible)
+    linear.write().save(report_path(run, "linear_preprocessor"))
+    scaler = next(stage for stage in linear.stages if isinstance(stage, PopulationScalerModel))
     out = feature_arrays(prep.eligible, scaler)
     return out.select(KEY, F.col(LABEL).cast("int").alias("label"), "features", "scaled_features")
