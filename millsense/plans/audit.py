@@ -66,3 +66,18 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_numeric_summary(read_telemetry(spark, tables_dir))
+
+
+def machine_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine: readings, failures, missing sensors, bound violations and inversions, as one batch.
+
+    The batch twin of the streaming quality counts: the stream's final table
+    must equal this one, which makes it the reconciliation check for the stream.
+    """
+    from millsense.streaming.quality_counts import quality_counts
+
+    counts = quality_counts(read_table(spark, tables_dir, "telemetry"))
+    return counts.select(
+        "machine_id",
+        *[counts[c].cast("bigint").alias(c) for c in ("readings", "failures", "missing", "bound_violations", "inversions")],
+    )
