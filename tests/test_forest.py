@@ -77,3 +77,20 @@ def test_cut_lies_inside_node_range(spark):
     x[:, 2] = 1.0  # a constant feature is never split on
     rows = outlier_ops._grow_one(x, np.random.default_rng(1), 6, OUTLIER_FEATURES, 0)
     assert all(r[4] != OUTLIER_FEATURES[2] for r in rows)
+
+
+def test_outlier_detection_laws(spark):
+    from millsense.plans import outliers
+
+    out = outliers.outlier_detection(spark, tables_dir("sf0.001"))
+    rows = out.collect()
+    n = len(rows)
+    flagged = [r for r in rows if r["is_anomaly"]]
+    normal = [r for r in rows if not r["is_anomaly"]]
+    assert n == out.select("udi").distinct().count()
+    assert all(r["anomaly_label"] == "Anomaly" for r in flagged) and all(r["anomaly_label"] == "Normal" for r in normal)
+    assert all(0.0 <= r["anomaly_score"] <= 1.0 for r in rows)
+    # the 0.96 quantile flags at most 4% of rows, apart from ties at the threshold
+    assert len(flagged) <= math.ceil(0.04 * n) + sum(1 for r in normal if r["anomaly_score"] == min(f["anomaly_score"] for f in flagged))
+    # a higher score is never left unflagged while a lower one is flagged (rounded scores may tie)
+    assert max(r["anomaly_score"] for r in normal) <= min(r["anomaly_score"] for r in flagged)
