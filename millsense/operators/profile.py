@@ -459,7 +459,7 @@ def operating_envelope(df: DataFrame) -> DataFrame:
         F.percentile(F.when(F.col(LABEL) == 0, F.col("torque_nm")), F.lit(0.99)).alias("p0"),
         F.percentile(F.when(F.col(LABEL) == 1, F.col("torque_nm")), F.lit(0.99)).alias("p1"),
     )
-    cells = _cell_counts(labelled, views, LABEL)
+    cells = cell_counts(labelled, views, LABEL)
     return cells.select(
         "view",
         F.col(LABEL).cast("int").alias("label"),
@@ -472,7 +472,12 @@ def operating_envelope(df: DataFrame) -> DataFrame:
     )
 
 
-def _cell_counts(df: DataFrame, views: dict, group_col: str) -> DataFrame:
+def cell_counts(df: DataFrame, views: dict, group_col: str) -> DataFrame:
+    """Counts per view, group and 2-D cell; ``views`` maps a name to (x, x width, y, y width).
+
+    Each row is unpivoted into one (view, x, y) row per plane and cells are
+    floor(value / width); rows with a missing coordinate drop out.
+    """
     structs = [
         F.struct(
             F.lit(name).alias("view"),
