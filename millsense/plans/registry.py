@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millsense.session import shared_dir
 from millsense.sources.tables import table_path
@@ -45,3 +47,29 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, extra: str, table: s
 
 def registry_dir(spark: SparkSession, tables_dir: str, extra: str) -> str:
     return shared_dir(spark, "millsense", "registry", input_fingerprint(spark, tables_dir, extra))
+
+
+def _finished_attempt(spark: SparkSession, base: str) -> str | None:
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return status.getPath().toString()
+    return None
+
+
+def materialize(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read a registry table, writing it first if no finished copy exists.
+
+    Each write goes to its own attempt folder, so a write cut short by a lost
+    driver leaves an unfinished folder that is simply never read; nothing is
+    deleted or overwritten.
+    """
+    base = posixpath.join(folder, name)
+    done = _finished_attempt(spark, base)
+    if done is None:
+        done = posixpath.join(base, f"attempt-{uuid.uuid4().hex[:12]}")
+        build().write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)

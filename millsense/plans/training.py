@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +41,14 @@ def eligible_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     once cuts their lineage back to the raw scan and de-duplication shuffle.
     The registry key covers the input's path, size and modification time.
     """
-    from millsense.plans.registry import registry_dir, table_exists
+    from millsense.plans.registry import materialize, registry_dir
 
-    path = posixpath.join(registry_dir(spark, tables_dir, "eligible"), "eligible")
-    if not table_exists(spark, path):
-        split_ops.eligible_readings(read_telemetry(spark, tables_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(
+        spark,
+        registry_dir(spark, tables_dir, "eligible"),
+        "eligible",
+        lambda: split_ops.eligible_readings(read_telemetry(spark, tables_dir)),
+    )
 
 
 def prepare(spark: SparkSession, tables_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Prepared:
