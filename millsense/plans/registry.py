@@ -73,3 +73,24 @@ def materialize(spark: SparkSession, folder: str, name: str, build: Callable[[],
         done = posixpath.join(base, f"attempt-{uuid.uuid4().hex[:12]}")
         build().write.mode("errorifexists").parquet(done)
     return spark.read.parquet(done)
+
+
+def saved_model(spark: SparkSession, folder: str, name: str, loader, fit: Callable[[], object]):
+    """(model, path): an ML model from the registry, fitted and saved first if no complete save exists.
+
+    A complete save has both ``metadata/_SUCCESS`` and ``data/_SUCCESS``;
+    every save goes to its own attempt folder.
+    """
+    base = posixpath.join(folder, name)
+    p, fs = _fs(spark, base)
+    if fs.exists(p):
+        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            path = status.getPath().toString()
+            if status.isDirectory() and all(
+                path_exists(spark, posixpath.join(path, part, "_SUCCESS")) for part in ("metadata", "data")
+            ):
+                return loader(path), path
+    model = fit()
+    path = posixpath.join(base, f"attempt-{uuid.uuid4().hex[:12]}")
+    model.write().save(path)
+    return model, path
