@@ -75,22 +75,27 @@ def materialize(spark: SparkSession, folder: str, name: str, build: Callable[[],
     return spark.read.parquet(done)
 
 
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, posixpath.join(path, "_COMPLETE"))
+    fs.create(p, False).close()
+
+
 def saved_model(spark: SparkSession, folder: str, name: str, loader, fit: Callable[[], object]):
     """(model, path): an ML model from the registry, fitted and saved first if no complete save exists.
 
-    A complete save has both ``metadata/_SUCCESS`` and ``data/_SUCCESS``;
-    every save goes to its own attempt folder.
+    Every save goes to its own attempt folder and is marked complete only
+    after the writer returns (a pipeline writes its metadata before its
+    stages, so the writer's own markers do not prove a whole save).
     """
     base = posixpath.join(folder, name)
     p, fs = _fs(spark, base)
     if fs.exists(p):
         for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
             path = status.getPath().toString()
-            if status.isDirectory() and all(
-                path_exists(spark, posixpath.join(path, part, "_SUCCESS")) for part in ("metadata", "data")
-            ):
+            if status.isDirectory() and path_exists(spark, posixpath.join(path, "_COMPLETE")):
                 return loader(path), path
     model = fit()
     path = posixpath.join(base, f"attempt-{uuid.uuid4().hex[:12]}")
     model.write().save(path)
+    _mark_complete(spark, path)
     return model, path
