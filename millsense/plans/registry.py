@@ -45,8 +45,17 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, extra: str, table: s
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
+REGISTRY_CONF = "millsense.registry.dir"
+
+
+def registry_root(spark: SparkSession) -> str:
+    """``millsense.registry.dir`` when set, else ``<spark.checkpoint.dir>/millsense/registry``."""
+    root = spark.conf.get(REGISTRY_CONF, None)
+    return root.rstrip("/") if root else shared_dir(spark, "millsense", "registry")
+
+
 def registry_dir(spark: SparkSession, tables_dir: str, extra: str) -> str:
-    return shared_dir(spark, "millsense", "registry", input_fingerprint(spark, tables_dir, extra))
+    return posixpath.join(registry_root(spark), input_fingerprint(spark, tables_dir, extra))
 
 
 def _finished_attempt(spark: SparkSession, base: str) -> str | None:
