@@ -1,4 +1,4 @@
-"""Telemetry ingest: require the reference columns, cast by name, clean NaN.
+"""Telemetry ingest: require the fourteen reading columns, cast by name, clean NaN.
 
 The curated table is the raw one with three changes only: speed and wear
 widen to double, every NaN in a sensor becomes NULL, and columns are bound
@@ -26,7 +26,7 @@ _CASTS = {
 
 
 def curate_telemetry(raw: DataFrame) -> DataFrame:
-    """Cast the fourteen reference columns by name; extra columns pass through."""
+    """Cast the fourteen required reading columns by name; extra columns pass through."""
     require_columns(raw, REQUIRED_COLUMNS, "telemetry")
     out = []
     for name in raw.columns:

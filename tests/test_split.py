@@ -10,7 +10,7 @@ def _readings(spark, n0, n1):
     return spark.createDataFrame(rows, "udi bigint, machine_failure int")
 
 
-def test_quotas_match_reference_counts():
+def test_quotas_for_a_known_class_mix():
     assert split_ops.train_quotas({0: 9661, 1: 339}, 0.2) == {0: 7729, 1: 271}
     assert split_ops.train_quotas({0: 1, 1: 0}, 0.2) == {0: 0, 1: 0}
     q = split_ops.train_quotas({0: 7, 1: 3}, 0.25)
