@@ -57,7 +57,7 @@ def test_request_validation_cases(spark):
 
 def test_diagnosis_rules(spark):
     rows = [
-        # p, air, process, speed, torque, wear, is_anomaly
+        # made-up readings: p, air, process, speed, torque, wear, is_anomaly
         (0.55, 301.0, 309.0, 1000.0, 60.0, 200.0, False),  # overstrain and heat; power 6283 W is inside the band
         (0.50, 299.0, 310.0, 3000.0, 30.0, 10.0, False),  # power above 8500 W
         (0.60, 299.0, 310.0, 1500.0, 30.0, 10.0, True),  # multivariate + outlier
