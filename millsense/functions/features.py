@@ -17,18 +17,22 @@ from millsense.schema import DERIVED, RAD_PER_SEC_PER_RPM, SENSORS, TYPE
 
 
 def temp_diff(process: Column, air: Column) -> Column:
+    """Process minus air temperature (kelvin)."""
     return process - air
 
 
 def temp_ratio(process: Column, air: Column) -> Column:
+    """Process over air temperature; NULL when air is 0."""
     return F.try_divide(process, air)
 
 
 def power_w(torque: Column, speed_rpm: Column) -> Column:
+    """Spindle power in watts: torque x angular speed."""
     return torque * (speed_rpm * F.lit(RAD_PER_SEC_PER_RPM))
 
 
 def overstrain(torque: Column, wear: Column) -> Column:
+    """Overstrain index: torque x tool wear."""
     return torque * wear
 
 

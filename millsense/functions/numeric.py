@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def null_double() -> Column:
+    """A NULL of type double."""
     return F.lit(None).cast("double")
 
 
@@ -28,21 +29,11 @@ def present(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that gives NULL, not an error, when the denominator is zero."""
-    return F.try_divide(num, den)
-
-
 def div_or_zero(num: Column, den: Column) -> Column:
     """Division that gives 0 when the denominator is zero (metric convention)."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def round_half_up(col: Column, digits: int) -> Column:
-    """Round halves away from zero, on output only."""
-    return F.round(col, digits)
-
-
 def pct(num: Column, den: Column, digits: int | None = None) -> Column:
     """100 x num / den, NULL on a zero denominator, optionally rounded."""
     value = F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))

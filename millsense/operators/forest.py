@@ -77,6 +77,7 @@ def mean_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
 
 
 def raw_scores(model: ForestModel, x: np.ndarray) -> np.ndarray:
+    """Raw Isolation Forest scores 2^(-mean path / c(sample size)) of the rows of x."""
     c = float(average_path(np.array([model.sample_size]))[0])
     return np.power(2.0, -mean_path_lengths(model, x) / c)
 

@@ -96,15 +96,6 @@ def category_distribution(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- class balance
 
 
-def _class_aggs() -> list[Column]:
-    label = F.col(LABEL)
-    return [
-        F.count_if(label == 0).alias("_cb_n0"),
-        F.count_if(label == 1).alias("_cb_n1"),
-        F.count(label).alias("_cb_n"),
-    ]
-
-
 def class_balance(df: DataFrame) -> DataFrame:
     """Count and percentage per label value, with the n0 / max(n1, 1) imbalance ratio."""
     counts = df.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.count(F.lit(1)).alias("count"))
@@ -189,6 +180,7 @@ def label_consistency(df: DataFrame) -> DataFrame:
 
 
 def violates_bounds(sensor: str) -> Column:
+    """True when a sensor value lies outside its inclusive plausibility bounds."""
     low, high = SENSOR_BOUNDS[sensor]
     c = F.col(sensor)
     return (c < F.lit(low)) | (c > F.lit(high))
@@ -217,6 +209,7 @@ def bound_violations(df: DataFrame) -> DataFrame:
 
 
 def is_inversion() -> Column:
+    """True when process temperature does not exceed air temperature."""
     return F.col("process_temp_k") <= F.col("air_temp_k")
 
 

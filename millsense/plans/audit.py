@@ -29,42 +29,52 @@ def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, stored columns, and missing values (NULL or NaN) per column and in total."""
     return quality.missing_values(read_telemetry(spark, tables_dir))
 
 
 def duplicate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus copies of whole rows, of udi values and of product_id values."""
     return quality.duplicate_counts(read_table(spark, tables_dir, "telemetry"))
 
 
 def category_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of every stored product type value; odd spellings are values of their own."""
     return quality.category_distribution(read_telemetry(spark, tables_dir))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per label with percentages and the normal-to-failure imbalance ratio."""
     return quality.class_balance(read_telemetry(spark, tables_dir))
 
 
 def failure_mode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and rate of each failure-mode flag, of rows with any mode and of failed rows."""
     return quality.failure_mode_summary(read_telemetry(spark, tables_dir))
 
 
 def label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label-flag disagreements: random-failure-only normals and failures without a mode."""
     return quality.label_consistency(read_telemetry(spark, tables_dir))
 
 
 def bound_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside the physical plausibility bounds, per sensor."""
     return quality.bound_violations(read_telemetry(spark, tables_dir))
 
 
 def temperature_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose process temperature does not exceed the air temperature."""
     return quality.temperature_inversions(read_telemetry(spark, tables_dir))
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max per sensor."""
     return quality.numeric_summary(read_telemetry(spark, tables_dir))
 
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric summary with sketch quartiles, for tables too large for exact ones."""
     return quality.approx_numeric_summary(read_telemetry(spark, tables_dir))
 
 

@@ -12,9 +12,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     folder = resources.files("millsense.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load_sql(name: str) -> str:
+    """The reference SQL text of a job."""
     return resources.files("millsense.plans").joinpath("sql", f"{name}.sql").read_text()

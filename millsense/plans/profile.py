@@ -35,42 +35,52 @@ def one_hot_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def condition_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thermal gap, spindle power and overstrain of every reading with their dashboard status."""
     return profile.condition_indicators(read_telemetry(spark, tables_dir))
 
 
 def type_condition_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product type: readings, failures and heat, power and overstrain breaches."""
     return profile.type_condition_breaches(read_telemetry(spark, tables_dir))
 
 
 def failure_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled readings, failures and failure percentage for L, M and H."""
     return profile.failure_rate_by_type(read_telemetry(spark, tables_dir))
 
 
 def medians_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median of each sensor for normal and for failed readings."""
     return profile.medians_by_label(read_telemetry(spark, tables_dir))
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and points beyond them per sensor and label."""
     return profile.box_stats(read_telemetry(spark, tables_dir))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair among the sensors and the label."""
     return profile.correlation_matrix(read_telemetry(spark, tables_dir))
 
 
 def target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each sensor and the label with the label, ranked."""
     return profile.target_correlations(read_telemetry(spark, tables_dir))
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density histograms of the sensors and the thermal gap with the automatic bin width."""
     return profile.histogram(read_telemetry(spark, tables_dir))
 
 
 def kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density curves of the sensors and the gap, overall and per label."""
     return profile.kernel_density(read_telemetry(spark, tables_dir))
 
 
 def operating_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating maps of normal and failed readings on three sensor planes, with torque p99."""
     return profile.operating_envelope(read_telemetry(spark, tables_dir))
 
 

@@ -25,16 +25,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists on the path's file system."""
     p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """A Parquet table whose write finished (it has a _SUCCESS marker)."""
-    return path_exists(spark, posixpath.join(path, "_SUCCESS"))
-
-
 def input_fingerprint(spark: SparkSession, tables_dir: str, extra: str, table: str = "telemetry") -> str:
+    """A short key for an input table: qualified path, total size, modification time and extra text."""
     p, fs = _fs(spark, table_path(tables_dir, table))
     status = fs.getFileStatus(p)
     if status.isDirectory():
@@ -55,6 +52,7 @@ def registry_root(spark: SparkSession) -> str:
 
 
 def registry_dir(spark: SparkSession, tables_dir: str, extra: str) -> str:
+    """The registry folder for an input table and a job's own settings."""
     return posixpath.join(registry_root(spark), input_fingerprint(spark, tables_dir, extra))
 
 

@@ -52,6 +52,7 @@ def eligible_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, tables_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Prepared:
+    """Eligible readings, their exact stratified split and the class counts behind the quotas."""
     eligible = eligible_table(spark, tables_dir)
     counts = split_ops.class_counts(eligible)
     split = split_ops.stratified_split(eligible, test_share, seed, counts=counts)
@@ -73,6 +74,7 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, normals, failures, failure percentage and imbalance per side of the split."""
     return split_ops.split_summary(prepare(spark, tables_dir).split)
 
 

@@ -18,6 +18,7 @@ from millsense.session import shared_dir
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique run folder for a job below the shared checkpoint folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return shared_dir(spark, "millsense", job, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
@@ -34,6 +35,7 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
 
 
 def report_path(run_dir: str, name: str) -> str:
+    """The path of a named output inside a run folder."""
     return posixpath.join(run_dir, name)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a named table in a data folder."""
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
 
 

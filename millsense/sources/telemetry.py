@@ -45,8 +45,3 @@ def read_telemetry(spark: SparkSession, tables_dir: str, curated: bool = True) -
     """The telemetry table of a data folder, curated unless asked otherwise."""
     raw = read_table(spark, tables_dir, "telemetry")
     return curate_telemetry(raw) if curated else raw
-
-
-def write_curated(df: DataFrame, path: str) -> None:
-    """Write a curated table (Parquet, overwrite); readers get exactly these rows back."""
-    df.write.mode("overwrite").parquet(path)

@@ -32,6 +32,7 @@ REQUEST_SCHEMA = (
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Scoring requests as a file stream with the request schema, optionally throttled per trigger."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -80,6 +81,7 @@ def start_machine_state_stream(
 
 
 def run_until_caught_up(queries: tuple[StreamingQuery, ...]) -> None:
+    """Wait for streams to finish their available input and surface any failure."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:

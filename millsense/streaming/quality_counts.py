@@ -66,6 +66,7 @@ def start_quality_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the running per-machine quality counts over a telemetry file stream."""
     reader = spark.readStream.schema(TELEMETRY_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
