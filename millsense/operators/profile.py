@@ -374,16 +374,26 @@ def _kde_partial_sums(batches):
             yield pd.concat(out, ignore_index=True)
 
 
-def gaussian_kde(values: DataFrame, spec: DataFrame, points: int = 200) -> DataFrame:
-    """Exact Gaussian kernel density of ``values(key, value)`` on an evenly spaced grid.
+def distinct_counts(values: DataFrame) -> DataFrame:
+    """``(key, value, cnt)``: equal values counted once per key (map-side combined), checkpointed.
 
-    ``spec`` gives per key ``lo``, ``step``, ``h`` and ``n``. Equal values are
-    counted first, then each task sums its values' kernels on the grid in
-    NumPy (a dense 200-point inner product that SQL could only do by copying
-    every row 200 times), and one aggregation adds the partial sums.
+    Kernel sums and their bandwidths both read this table, so the source is
+    scanned once; for sensor readings it is far smaller than the input.
     """
-    ship_package(values.sparkSession)
-    distinct = values.groupBy("key", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    ensure_rdd_checkpoint_dir(values.sparkSession)
+    counted = values.groupBy("key", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return counted.checkpoint(eager=True)
+
+
+def gaussian_kde(distinct: DataFrame, spec: DataFrame, points: int = 200) -> DataFrame:
+    """Exact Gaussian kernel density on an evenly spaced grid per key.
+
+    ``distinct`` holds ``(key, value, cnt)`` and ``spec`` per key ``lo``,
+    ``step``, ``h`` and ``n``. Each task sums its values' kernels on the grid
+    in NumPy (a dense 200-point inner product that SQL could only do by
+    copying every row 200 times), and one aggregation adds the partial sums.
+    """
+    ship_package(distinct.sparkSession)
     # One row per key (columns x groups): a fixed, small table.
     joined = distinct.join(F.broadcast(spec.select("key", "lo", "step", "h")), on="key").withColumn(
         "points", F.lit(points)
@@ -398,22 +408,32 @@ def gaussian_kde(values: DataFrame, spec: DataFrame, points: int = 200) -> DataF
     )
 
 
-def kde_spec(values: DataFrame, points: int = 200, pad_bandwidths: float = 0.0) -> DataFrame:
-    """Bandwidth sd x n^(-1/5) and grid per key; keys with n < 2 or sd = 0 drop out."""
-    stats = values.groupBy("key").agg(
-        F.count("value").alias("n"),
-        F.stddev_samp("value").alias("sd"),
+def kde_spec(distinct: DataFrame, points: int = 200, pad_bandwidths: float = 0.0) -> DataFrame:
+    """Bandwidth sd x n^(-1/5) and grid per key; keys with n < 2 or sd = 0 drop out.
+
+    n, min and max come straight from the counted values; the sample
+    deviation is a two-pass sum of squared deviations from the mean, so it
+    stays accurate for readings like 300 K with a spread of a few kelvin.
+    """
+    first = distinct.groupBy("key").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
-    ).where((F.col("n") >= 2) & (F.col("sd") > 0))
+    )
+    dev = F.col("value") - F.col("mean")
+    stats = distinct.join(F.broadcast(first), on="key").groupBy("key", "n", "vmin", "vmax").agg(
+        F.sum(F.col("cnt") * dev * dev).alias("ss")
+    )
+    sd = F.sqrt(F.col("ss") / (F.col("n") - 1))
+    stats = stats.withColumn("sd", sd).where((F.col("n") >= 2) & (F.col("sd") > 0))
     h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     lo = F.col("vmin") - F.lit(pad_bandwidths) * F.col("h")
     hi = F.col("vmax") + F.lit(pad_bandwidths) * F.col("h")
     spec = stats.withColumn("h", h).select(
         "key", "n", "h", lo.alias("lo"), ((hi - lo) / F.lit(points - 1)).alias("step")
     )
-    # One row per key; checkpointed so its two uses do not rescan the input.
-    ensure_rdd_checkpoint_dir(values.sparkSession)
+    # One row per key; checkpointed so its two uses do not recompute it.
     return spec.checkpoint(eager=True)
 
 
@@ -432,8 +452,9 @@ def kernel_density(df: DataFrame, points: int = 200) -> DataFrame:
     values = base.select("column", grp.alias("grp"), "value").select(
         F.concat_ws("\u0001", "column", "grp").alias("key"), "value"
     )
-    spec = kde_spec(values, points)
-    dens = gaussian_kde(values, spec, points)
+    distinct = distinct_counts(values)
+    spec = kde_spec(distinct, points)
+    dens = gaussian_kde(distinct, spec, points)
     parts = F.split(F.col("key"), "\u0001")
     return dens.select(
         parts[0].alias("column"),
