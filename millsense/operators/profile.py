@@ -257,13 +257,15 @@ def equal_width_bins(
     values: DataFrame,
     key_cols: list[str],
     spec: DataFrame,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count ``value`` into the equal-width bins described per key by ``spec``.
 
     ``spec`` has one row per key with ``lo``, ``width``, ``k`` (bin count) and
     ``hi_edge`` (upper edge of the last bin). A value lies in the bin with
     lower <= value < upper; the top edge belongs to the last bin. Empty bins
-    are kept. Returns key, bin (from 1), lower, upper, count.
+    are kept. With ``weight``, each row counts that many times. Returns key,
+    bin (from 1), lower, upper, count.
     """
     # ``spec`` holds one row per key (a handful of columns or groups).
     b = F.floor((F.col("value") - F.col("lo")) / F.col("width")).cast("bigint") + 1
@@ -274,11 +276,12 @@ def equal_width_bins(
     b = F.when((F.col("value") < lower) & (b > 1), b - 1).when(
         (F.col("value") >= upper) & (b < F.col("k")), b + 1
     ).otherwise(b)
+    tally = F.sum(weight) if weight else F.count(F.lit(1))
     counts = (
         values.join(F.broadcast(spec), on=key_cols)
-        .select(*key_cols, b.alias("bin"))
+        .select(*key_cols, b.alias("bin"), *([F.col(weight)] if weight else []))
         .groupBy(*key_cols, "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(tally.alias("count"))
     )
     grid = spec.select(*key_cols, "lo", "width", "k", "hi_edge", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("bin"))
     grid = grid.select(
@@ -303,14 +306,18 @@ def histogram(df: DataFrame) -> DataFrame:
 
     Width is the smaller of Sturges' range / (log2 n + 1) and Freedman-Diaconis'
     2 IQR n^(-1/3) (Sturges alone when IQR is 0). Density is count / (n x width).
+    The input is scanned once: equal values are counted per column first, and
+    the quartiles (``percentile`` with a frequency), range, mean and bin counts
+    all come from that table.
     """
-    values = _long_values(df, _profile_columns())
-    stats = values.groupBy("column").agg(
-        F.count("value").alias("n"),
+    values = _long_values(df, _profile_columns()).withColumnRenamed("column", "key")
+    distinct = distinct_counts(values)
+    stats = distinct.groupBy("key").agg(
+        F.sum("cnt").alias("n"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
-        F.avg("value").alias("mean"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("q"),
     )
     rng = F.col("vmax") - F.col("vmin")
     iqr = F.col("q")[2] - F.col("q")[0]
@@ -319,7 +326,7 @@ def histogram(df: DataFrame) -> DataFrame:
     w = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
     k = F.when(rng > 0, F.greatest(F.lit(1), F.ceil(rng / w))).otherwise(F.lit(1)).cast("bigint")
     spec = stats.select(
-        "column",
+        F.col("key").alias("column"),
         "n",
         "mean",
         F.col("q")[1].alias("median"),
@@ -327,10 +334,10 @@ def histogram(df: DataFrame) -> DataFrame:
         F.when(rng > 0, F.col("vmax")).otherwise(F.col("vmax") + 0.5).alias("hi_edge"),
         k.alias("k"),
     ).withColumn("width", (F.col("hi_edge") - F.col("lo")) / F.col("k"))
-    # One row per column; checkpointed so its three uses do not rescan the input.
-    ensure_rdd_checkpoint_dir(df.sparkSession)
+    # One row per column; checkpointed so its three uses do not recompute it.
     spec = spec.checkpoint(eager=True)
-    bins = equal_width_bins(values, ["column"], spec.select("column", "lo", "width", "k", "hi_edge"))
+    counted = distinct.select(F.col("key").alias("column"), "value", "cnt")
+    bins = equal_width_bins(counted, ["column"], spec.select("column", "lo", "width", "k", "hi_edge"), weight="cnt")
     return bins.join(F.broadcast(spec.select("column", "n", "mean", "median", "width")), on="column").select(
         "column",
         "bin",
