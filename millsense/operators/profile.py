@@ -134,8 +134,10 @@ def medians_by_label(df: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and the count beyond them, per sensor and label.
 
+    Equal values are counted per sensor and label first (one scan, combined
+    map-side); quartiles use ``percentile`` with those counts as frequencies.
     Values below the lower whisker are exactly those below the lower fence
-    (no value lies between them), so one pass after the quartiles gives
+    (no value lies between them), so one pass over the counted values gives
     whiskers and outlier counts together.
     """
     values = _long_values(
@@ -143,8 +145,10 @@ def box_stats(df: DataFrame) -> DataFrame:
         {s: F.col(s) for s in SENSORS},
         keep=[LABEL],
     ).withColumnRenamed("column", "sensor")
-    quartiles = values.groupBy("sensor", LABEL).agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    counted = values.groupBy("sensor", LABEL, "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
+    quartiles = counted.groupBy("sensor", LABEL).agg(
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("cnt")).alias("q")
     ).select(
         "sensor",
         LABEL,
@@ -155,7 +159,7 @@ def box_stats(df: DataFrame) -> DataFrame:
         {"lo_fence": F.col("q1") - 1.5 * F.col("iqr"), "hi_fence": F.col("q3") + 1.5 * F.col("iqr")}
     )
     # One row per sensor and label: at most 10 rows, safe to broadcast.
-    joined = values.join(F.broadcast(quartiles), on=["sensor", LABEL])
+    joined = counted.join(F.broadcast(quartiles), on=["sensor", LABEL])
     v = F.col("value")
     fences = joined.groupBy("sensor", LABEL).agg(
         F.first("q1").alias("q1"),
@@ -163,7 +167,7 @@ def box_stats(df: DataFrame) -> DataFrame:
         F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("lo_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("hi_fence"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("lo_fence")) | (v > F.col("hi_fence"))).alias("beyond"),
+        F.sum(F.when((v < F.col("lo_fence")) | (v > F.col("hi_fence")), F.col("cnt")).otherwise(0)).alias("beyond"),
     )
     return fences.select(
         "sensor",
