@@ -9,6 +9,8 @@ Different texts with the same key are chained in the bucket.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,25 +34,25 @@ def _prefix(key: Column | str, bits: int, key_bits: int = _KEY_BITS) -> Column:
     return F.shiftright(key, key_bits - bits) if bits else F.lit(0).cast("long")
 
 
-def bucket_directory(slots: DataFrame, capacity: int) -> DataFrame:
+def bucket_directory(slots: DataFrame, capacity: int, slot_bits: int = _SLOT_BITS) -> DataFrame:
     """``(slot, bucket, depth)`` for every slot of ``slots(slot, entries)``.
 
     Starts with one bucket. While any bucket holds more than ``capacity``
     entries, the directory doubles and the overfull buckets split in two; a
-    bucket that is a single slot stays as it is.
+    bucket that is a single slot stays as it is. Each doubling reads only the
+    slots of buckets that were overfull.
     """
-    settled, pending = None, slots
-    for depth in range(_SLOT_BITS + 1):
-        bucket = _prefix("slot", depth, _SLOT_BITS)
-        filled = pending.withColumn("bucket", bucket).withColumn("depth", F.lit(depth))
+    settled, pending = [], slots
+    for depth in range(slot_bits + 1):
+        filled = pending.select("slot", "entries", _prefix("slot", depth, slot_bits).alias("bucket"))
         load = filled.groupBy("bucket").agg(F.sum("entries").alias("load"))
-        fits = load.where((F.col("load") <= capacity) | F.lit(depth == _SLOT_BITS)).select("bucket")
-        done = filled.join(fits, "bucket", "left_semi").select("slot", "bucket", "depth")
-        settled = done if settled is None else settled.union(done)
-        if depth == _SLOT_BITS or load.where(F.col("load") > capacity).isEmpty():
-            return settled
-        pending = filled.join(fits, "bucket", "left_anti").select("slot", "entries")
-    return settled
+        placed = stored(filled.join(load, "bucket").withColumn("depth", F.lit(depth)), "bucket-loads")
+        overfull = (F.col("load") > capacity) & F.lit(depth < slot_bits)
+        settled.append(placed.where(~overfull).select("slot", "bucket", "depth"))
+        pending = placed.where(overfull)
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.union, settled)
 
 
 def text_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: int = _KEY_BITS) -> DataFrame:
@@ -68,9 +70,10 @@ def text_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: i
         .select("key", F.sha2("body", 256).alias("text_sha256"), F.col("best.doc_id").alias("keep_id"), "group_size"),
         "text-entries",
     )
-    slot = _prefix("key", min(_SLOT_BITS, key_bits), key_bits)
+    slot_bits = min(_SLOT_BITS, key_bits)
+    slot = _prefix("key", slot_bits, key_bits)
     slots = stored(entries.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("entries")), "hash-slots")
-    directory = bucket_directory(slots, capacity)
+    directory = bucket_directory(slots, capacity, slot_bits)
     chain = Window.partitionBy("depth", "bucket", "key").orderBy("text_sha256")
     return stored(
         entries.withColumn("slot", slot)

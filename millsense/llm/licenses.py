@@ -36,7 +36,7 @@ TEMPLATES = [
 MIN_COSINE = 0.6
 _CUE = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribution and use|all rights reserved"
 _TERM = r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"
-_INDEX = r"^(index\.\w+|licen[cs]e.*|copying.*|notice.*)?$"
+_INDEX = r"(?i)^(index\.\w+|licen[cs]e.*|copying.*|notice.*)?$"
 
 
 def _terms(text: Column | str) -> Column:

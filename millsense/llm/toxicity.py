@@ -53,7 +53,8 @@ def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen[int(toxic)].update(word_stems(distinct_words(text)[0]))
             seen[int(toxic)][""] += 1
     stems = sorted(seen[0].keys() | seen[1].keys())
-    yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
+    if stems:
+        yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
 
 
 def learn_stems(sample: DataFrame, count: int = STEMS) -> list[str]:
