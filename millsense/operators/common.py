@@ -97,11 +97,11 @@ def exact_quantile(
     """Linearly interpolated quantile at position q x (n - 1) of the sorted non-null values.
 
     Exact without holding every value in one place: each pass counts values
-    in equal-width buckets of the current range (one small aggregation),
-    keeps the bucket range holding the two ranks the interpolation needs, and
-    repeats until that range holds at most ``max_collect`` values or a single
-    repeated value, which are then read in order. Pass ``n``, ``lo`` and
-    ``hi`` (count, minimum, maximum) when they are already known.
+    in equal-width buckets of the current range (one small aggregation) and
+    keeps the bucket holding the lower of the two ranks, until it has at most
+    ``max_collect`` values or a single repeated value. The upper rank is then
+    the same value or the next larger one. Pass ``n``, ``lo`` and ``hi``
+    (count, minimum, maximum) when they are already known.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     if n is None or lo is None or hi is None:
@@ -109,46 +109,40 @@ def exact_quantile(
         n, lo, hi = int(stats[0]), stats[1], stats[2]
     if n == 0:
         return None
-    pos = q * (n - 1)
-    r_lo = int(pos // 1)
-    r_hi = min(r_lo + 1, n - 1)
-    frac = pos - r_lo
-    lo, hi, below = float(lo), float(hi), 0  # current range and count of values below it
-    while True:
-        if lo == hi:
-            return lo
+    rank = int(q * (n - 1) // 1)
+    frac = q * (n - 1) - rank
+    lower = _order_statistic(values, rank, float(lo), float(hi), buckets, max_collect)
+    if frac == 0:
+        return lower
+    row = values.agg(
+        F.count_if(F.col("v") <= lower).alias("reached"), F.min(F.when(F.col("v") > lower, F.col("v"))).alias("next")
+    ).first()
+    upper = lower if row["reached"] > rank + 1 else row["next"]
+    return lower + (upper - lower) * frac
+
+
+def _order_statistic(values: DataFrame, rank: int, lo: float, hi: float, buckets: int, max_collect: int) -> float:
+    """The value ``v`` at a 0-based rank, given the smallest and largest value."""
+    below = 0  # values under the current range
+    while lo != hi:
         in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        width = (hi - lo) / buckets
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit((hi - lo) / buckets)).cast("int"), F.lit(buckets - 1))
         counts = (
             in_range.groupBy(b.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
             .orderBy("b")
             .collect()
         )
-        running, first, last, first_below, held = below, None, None, below, 0
         for row in counts:
-            if first is None and running + row["c"] > r_lo:
-                first, first_below = row, running
-            if first is not None:
-                held += row["c"]
-                last = row
-                if running + row["c"] > r_hi:
-                    break
-            running += row["c"]
-        new_lo, new_hi = float(first["mn"]), float(last["mx"])
-        if held <= max_collect or new_lo == new_hi or (new_lo, new_hi) == (lo, hi):
-            need = r_hi - first_below + 1
-            inside = (
-                in_range.where((F.col("v") >= new_lo) & (F.col("v") <= new_hi))
-                .orderBy("v")
-                .limit(need)
-                .collect()
-            )
-            v_lo = float(inside[r_lo - first_below]["v"])
-            v_hi = float(inside[r_hi - first_below]["v"])
-            return v_lo if frac == 0 else v_lo + (v_hi - v_lo) * frac
-        lo, hi, below = new_lo, new_hi, first_below
+            if below + row["c"] > rank:
+                break
+            below += row["c"]
+        narrowed = (float(row["mn"]), float(row["mx"]))
+        if row["c"] <= max_collect and narrowed[0] != narrowed[1]:
+            held = in_range.where((F.col("v") >= narrowed[0]) & (F.col("v") <= narrowed[1])).orderBy("v").collect()
+            return float(held[rank - below]["v"])
+        lo, hi = narrowed
+    return lo
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:

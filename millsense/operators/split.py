@@ -90,7 +90,7 @@ def seeded_ranks(
 
 def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
     """Rows per label value (a handful of values) on the driver."""
-    rows = df.groupBy(label).count().limit(1000).collect()
+    rows = df.groupBy(label).count().collect()
     return {int(r[label]): int(r["count"]) for r in rows}
 
 

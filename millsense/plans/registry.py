@@ -1,8 +1,8 @@
 """A registry of derived tables and fitted models below the shared checkpoint folder.
 
-Entries are keyed by a fingerprint of the input table (qualified path, total
-size, modification time) plus the job's own settings, so a changed input or
-setting gets a new entry and never a stale one. Entries are written once and
+Entries are keyed by a fingerprint of the input table's files, the package's
+source and the job's own settings, so a changed input, operator or setting gets
+a new entry and never a stale one. Entries are written once and
 only read afterwards.
 """
 
@@ -12,6 +12,8 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,16 +32,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+@cache
+def code_fingerprint() -> str:
+    """A hash of this package's source, so entries written by older code are not reused."""
+    digest = hashlib.sha256()
+    root = Path(__file__).resolve().parents[1]
+    for source in sorted(p for folder in ("operators", "functions", "plans", "sources") for p in (root / folder).rglob("*.py")):
+        digest.update(source.name.encode() + source.read_bytes())
+    return digest.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, extra: str, table: str = "telemetry") -> str:
-    """A short key for an input table: qualified path, total size, modification time and extra text."""
+    """A short key for an input table: every file's path, size and time, the package's source, and extra text."""
     p, fs = _fs(spark, table_path(tables_dir, table))
-    status = fs.getFileStatus(p)
-    if status.isDirectory():
-        total = sum(int(s.getLen()) for s in fs.listStatus(p))
-    else:
-        total = int(status.getLen())
-    text = f"{fs.makeQualified(p).toString()}|{total}|{status.getModificationTime()}|{extra}"
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    digest = hashlib.sha256(f"{code_fingerprint()}|{extra}".encode())
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]
 
 
 REGISTRY_CONF = "millsense.registry.dir"
@@ -56,7 +68,8 @@ def registry_dir(spark: SparkSession, tables_dir: str, extra: str) -> str:
     return posixpath.join(registry_root(spark), input_fingerprint(spark, tables_dir, extra))
 
 
-def _finished_attempt(spark: SparkSession, base: str) -> str | None:
+def finished_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first attempt folder below ``base`` whose write was completed."""
     p, fs = _fs(spark, base)
     if not fs.exists(p):
         return None
@@ -75,7 +88,7 @@ def materialize(spark: SparkSession, folder: str, name: str, build: Callable[[],
     deleted or overwritten.
     """
     base = posixpath.join(folder, name)
-    done = _finished_attempt(spark, base)
+    done = finished_attempt(spark, base)
     if done is None:
         done = posixpath.join(base, f"attempt-{uuid.uuid4().hex[:12]}")
         build().write.mode("errorifexists").parquet(done)

@@ -26,6 +26,7 @@ from millsense.sources.tables import read_table
 CLASSIFIER = "failure_classifier"
 FOREST = "outlier_forest"
 MAX_FOREST_NODES = 2_000_000
+MAX_PARAMS = 10_000
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -37,7 +38,9 @@ def _params(spark: SparkSession, tables_dir: str, model: str) -> dict[str, float
         table = read_table(spark, tables_dir, "model_params")
     except Exception as exc:  # the table itself is missing
         raise ModelNotFoundError(f"no model_params table in {tables_dir}") from exc
-    rows = table.where(F.col("model") == model).select("param", "value").limit(10_000).collect()
+    rows = table.where(F.col("model") == model).select("param", "value").limit(MAX_PARAMS + 1).collect()
+    if len(rows) > MAX_PARAMS:
+        raise ValueError(f"model {model!r} has more than the {MAX_PARAMS} parameters a model may hold")
     if not rows:
         raise ModelNotFoundError(f"no saved parameters for model {model!r}")
     return {r["param"]: float(r["value"]) for r in rows}

@@ -6,14 +6,15 @@ inversions. Partial counts are combined before the shuffle, so a machine
 sending a tenth of all rows costs no more than any other.
 
 Each micro-batch writes the complete current table (one row per machine)
-to ``<out>/batch_id=<n>``. A batch replayed after a restart finds its folder
-already written and skips it, so no row is counted twice and none is lost;
-the newest folder is the current state.
+to an attempt folder below ``<out>/batch_id=<n>``. A batch replayed after a
+restart is skipped if an attempt was completed and written again otherwise, so
+no row is counted twice and none is lost; the newest batch is the current state.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millsense.functions.numeric import is_missing
 from millsense.operators.quality import is_inversion, violates_bounds
+from millsense.plans.registry import finished_attempt
 from millsense.schema import LABEL, MACHINE_ID, SENSORS
 
 TELEMETRY_SCHEMA = (
@@ -51,12 +53,6 @@ def quality_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start_quality_stream(
     spark: SparkSession,
     source_dir: str,
@@ -76,11 +72,11 @@ def start_quality_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = posixpath.join(out_dir, f"batch_id={batch_id}")
-        if _exists(spark, target):
+        if finished_attempt(spark, target):
             return
         batch.select(
             MACHINE_ID, *[F.col(c).cast("bigint") for c in ("readings", "failures", "missing", "bound_violations", "inversions")]
-        ).write.mode("errorifexists").parquet(target)
+        ).write.mode("errorifexists").parquet(posixpath.join(target, f"attempt-{uuid.uuid4().hex[:12]}"))
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -93,6 +89,10 @@ def start_quality_stream(
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete table written by the stream."""
-    table = spark.read.parquet(out_dir)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    batches = [s.getPath() for s in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    for batch in sorted(batches, key=lambda p: -int(p.getName().rpartition("=")[2])):
+        done = finished_attempt(spark, batch.toString())
+        if done:
+            return spark.read.parquet(done)
+    raise FileNotFoundError(f"no completed batch in {out_dir}")

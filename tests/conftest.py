@@ -33,7 +33,9 @@ def spark():
 
     session = build_session("local[8]", app_name="millsense-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    own = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ensure_checkpoint_dir(session, own)
+    session.conf.set("millsense.registry.dir", f"{own}/registry")
     yield session
 
 

@@ -94,3 +94,22 @@ def test_outlier_detection_laws(spark):
     assert len(flagged) <= math.ceil(0.04 * n) + sum(1 for r in normal if r["anomaly_score"] == min(f["anomaly_score"] for f in flagged))
     # a higher score is never left unflagged while a lower one is flagged (rounded scores may tie)
     assert max(r["anomaly_score"] for r in normal) <= min(r["anomaly_score"] for r in flagged)
+
+
+def test_neighbouring_doubles_end_in_a_leaf():
+    import numpy as np
+
+    from millsense.operators.outliers import _grow_one
+
+    x = np.array([[1.0], [np.nextafter(1.0, 2.0)]])
+    nodes = _grow_one(x, np.random.default_rng(1), 8, ["speed_rpm"], 0)
+    assert len(nodes) == 1 and nodes[0][4] is None
+
+
+def test_every_tree_samples_from_the_whole_table(spark):
+    from millsense.operators.outliers import tree_samples
+
+    picked = tree_samples(spark.range(45_000), "id", 45_000).groupBy("tree").count().collect()
+    assert len(picked) == 150 and {r["count"] for r in picked} == {256}
+    distinct = tree_samples(spark.range(45_000), "id", 45_000).select("id").distinct().count()
+    assert distinct > 0.5 * 45_000  # 150 samples of 256 from 45,000 rows cover about 57 % of them

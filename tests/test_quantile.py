@@ -19,3 +19,8 @@ def test_single_value_and_empty(spark):
     df = spark.createDataFrame([(2.0,)] * 7, "s double")
     assert exact_quantile(df, "s", 0.96) == 2.0
     assert exact_quantile(df.where("s > 5"), "s", 0.5) is None
+
+
+def test_ranks_at_both_ends_of_the_range_need_no_large_collect(spark):
+    df = spark.range(2000).selectExpr("double(id % 2) AS s")
+    assert exact_quantile(df, "s", 0.5, buckets=8, max_collect=10) == 0.5
