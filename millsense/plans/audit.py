@@ -8,6 +8,7 @@ from millsense.operators import quality
 from millsense.sources.reports import new_run_dir, report_path, write_and_read_back, write_report
 from millsense.sources.tables import read_table
 from millsense.sources.telemetry import curate_telemetry, read_telemetry
+from millsense.sources.telemetry_csv import read_telemetry_csv
 
 
 def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +21,16 @@ def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read_back(spark, curated, report_path(run, "telemetry_curated"))
 
 
+def csv_telemetry_ingest(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read telemetry CSV files by their headings and write the typed reading table.
+
+    Fails naming the missing headings before anything is written.
+    """
+    readings = read_telemetry_csv(spark, csv_path)
+    run = new_run_dir(spark, "csv_telemetry_ingest")
+    return write_and_read_back(spark, readings, report_path(run, "telemetry_curated"))
+
+
 def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full audit in long form with a pass verdict; writes the report."""
     raw = read_table(spark, tables_dir, "telemetry")
