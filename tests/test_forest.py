@@ -113,3 +113,18 @@ def test_every_tree_samples_from_the_whole_table(spark):
     assert len(picked) == 150 and {r["count"] for r in picked} == {256}
     distinct = tree_samples(spark.range(45_000), "id", 45_000).select("id").distinct().count()
     assert distinct > 0.5 * 45_000  # 150 samples of 256 from 45,000 rows cover about 57 % of them
+
+
+def test_trained_forest_loads_and_scores_the_same(spark):
+    from millsense.plans import outliers, training
+    from millsense.sources.reports import new_run_dir
+
+    run, folder = new_run_dir(spark, "trained-forest"), tables_dir("sf0.001")
+    flagged = {r["udi"]: r for r in outliers.outlier_detection(spark, folder, run).collect()}
+    model = load_outlier_forest(spark, run)
+    assert model.n_trees == outliers.N_TREES
+    again = outliers.score_rows(spark, training.eligible_table(spark, folder), model).collect()
+    assert len(again) == len(flagged)
+    for r in again:
+        assert r["is_anomaly"] == flagged[r["udi"]]["is_anomaly"]
+        assert abs(r["anomaly_norm"] - flagged[r["udi"]]["anomaly_score"]) <= 5.1e-5
