@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of every node at its smallest neighbour, then does the same for
     the smaller ones; the edges turn into stars around the smallest node of
     each component after a number of passes that grows with the logarithm of
-    the longest chain. Both steps group with partial aggregation and join on
-    the node, so a node with very many links is split by skew-join handling.
+    the longest chain. Both steps group with partial aggregation. The smallest
+    neighbours are written before they are joined: only a join whose two sides
+    are plain shuffles lets Spark split a node with very many links.
     """
     stars = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -36,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = stars.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             stars.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
-        outward = (
-            both.join(_smallest_neighbour(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        ).distinct()
-        low = _smallest_neighbour(outward)
+        low = stored(_smallest_neighbour(both), "smallest")
+        outward = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        outward = stored(outward.distinct(), "outward-links")
+        low = stored(_smallest_neighbour(outward), "smallest")
         inward = outward.join(low, "u").where("v <> low").select(F.col("v").alias("a"), F.col("low").alias("b"))
         stars = stored(inward.union(low.select(F.col("u").alias("a"), F.col("low").alias("b"))).distinct(), "links")
         after = _fingerprint(stars)

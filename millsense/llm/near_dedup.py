@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, IntegerType
@@ -71,16 +71,16 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, text, text_key in zip(batch["doc_id"], batch["text"], batch["text_key"]):
             shingles = shingle_set(text)
             if len(shingles):
                 values = signature(shingles)
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 marks = (mix(values) & np.uint64(255)).astype(np.uint8).tobytes()
-                rows.append((doc_id, len(shingles), digest, marks, band_keys(values)))
+                rows.append((doc_id, text_key, len(shingles), digest, marks, band_keys(values)))
             else:
-                rows.append((doc_id, 0, None, None, None))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "marks", "bands"])
+                rows.append((doc_id, text_key, 0, None, None, None))
+        out = pd.DataFrame(rows, columns=["doc_id", "text_key", "n_shingles", "set_key", "marks", "bands"])
         yield out.astype({"doc_id": "Int64"})
 
 
@@ -182,7 +182,10 @@ def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     rows of a task nor the rows sent out grow with the size of the bucket.
     """
     clusters = connected_components(members.select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    sizes = stored(
+        clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks")),
+        "cluster-sizes",
+    )
     dealt = (
         clusters.join(sizes, "component")
         .join(members.select(F.col("rep").alias("node"), "part").distinct(), "node")
@@ -202,13 +205,18 @@ def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Component of near duplicates for every row of ``documents(doc_id, text, ...)``.
 
     Two documents are linked when the intersection of their shingle sets holds
     at least 75 % of the union. Returns ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` reachable over links) and
-    ``kept`` (true for that document).
+    ``component_id`` (the smallest ``doc_id`` reachable over links), ``kept``
+    (true for that document) and ``text_key``, a hash of the text that tells
+    rows with one ``doc_id`` apart.
 
     Documents with equal sets form one class, of which only the smallest
     ``doc_id`` takes part in the search. Every band bucket first compares its
@@ -218,14 +226,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     A text that is NULL or has no word has an empty set and stays alone. Rows
     without a ``doc_id`` get the component of their text, NULL if they have no
-    copy with an id. Rows that repeat a ``doc_id`` each follow their own text.
+    copy with an id. Rows that repeat a ``doc_id`` each follow their own text;
+    only where that id is the smallest of two classes do these count as one.
     Other columns are ignored.
     """
     ship_package(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text"))
     sketches = stored(
-        docs.mapInPandas(
-            _sketch, "doc_id long, n_shingles long, set_key binary, marks binary, bands array<long>"
+        docs.withColumn("text_key", _text_key()).mapInPandas(
+            _sketch, "doc_id long, text_key long, n_shingles long, set_key binary, marks binary, bands array<long>"
         ),
         "sketches",
     )
@@ -237,8 +246,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "classes",
     )
     members = classes.select("rep", F.explode("bands").alias("band"))
+    # Tables that group by a key are written before they are joined on it, so that Spark can split a large bucket.
     buckets = members.groupBy("band").agg(F.min("rep").alias("pivot"), F.max("rep").alias("last")).where("pivot < last")
-    shared = stored(members.join(buckets.select("band", "pivot"), "band"), "shared-buckets")
+    buckets = stored(buckets.select("band", "pivot"), "bucket-pivots")
+    shared = stored(members.join(buckets, "band"), "shared-buckets")
     stars = shared.where("rep <> pivot").select(F.col("rep").alias("a"), F.col("pivot").alias("b")).distinct()
     links = stored(_confirmed(stars, classes, docs), "confirmed")
 
@@ -246,11 +257,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = shared.join(found, F.col("rep") == F.col("node"), "left").select(
         "band", "pivot", "rep", F.coalesce("component", "rep").alias("part")
     )
-    unsettled = (
+    unsettled = stored(
         placed.groupBy("band")
         .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("size"))
         .where("low < high")
-        .select("band", "size")
+        .select("band", "size"),
+        "bucket-sizes",
     )
     placed = stored(placed.join(unsettled, "band"), "unsettled-buckets")
     small = placed.where(F.col("size") <= PAIRED_BUCKET)
@@ -270,10 +282,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id",
         "n_shingles",
         F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "text_key",
+    ).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"
+    )
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest ``doc_id``."""
-    dropped = near_duplicates(documents).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without near duplicates: of each component, the one with the smallest ``doc_id``.
+
+    Rows that repeat both the id and the text of that document all stay; rows
+    that share only its id are judged by their own text.
+    """
+    dropped = (
+        near_duplicates(documents)
+        .where("NOT kept")
+        .select(F.col("doc_id").alias("_dropped_id"), F.col("text_key").alias("_dropped_text"))
+    )
+    same_row = F.col("doc_id").eqNullSafe(F.col("_dropped_id")) & (_text_key() == F.col("_dropped_text"))
+    return documents.join(dropped, same_row, "left_anti")
