@@ -21,11 +21,11 @@ _KEY_BITS = 64
 _SLOT_BITS = 20  # the finest directory: a million buckets
 
 
-def _keyed(documents: DataFrame, key_bits: int) -> DataFrame:
+def _keyed(documents: DataFrame, key_bits: int, *more: Column) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     body = F.translate(text, " \t\n\x0b\x0c\r", "")
     return documents.select(
-        F.col("doc_id"), F.length(text).alias("points"), body.alias("body")
+        F.col("doc_id"), F.length(text).alias("points"), body.alias("body"), *more
     ).withColumn("key", F.shiftright(F.xxhash64("body"), _KEY_BITS - key_bits))
 
 
@@ -56,18 +56,25 @@ def bucket_directory(slots: DataFrame, capacity: int, slot_bits: int = _SLOT_BIT
 
 
 def text_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: int = _KEY_BITS) -> DataFrame:
-    """The index: ``bucket, depth, key, chain, text_sha256, keep_id, group_size`` per distinct text.
+    """The index: ``bucket, depth, key, chain, text_sha256, keep_id, points, group_size`` per distinct text.
 
     Grouping compares the texts byte by byte. Copies are combined where they
     are read, so a text that fills a third of the table reaches its owner as
-    one row per task. ``chain`` numbers the different texts of one key.
+    one row per task. ``chain`` numbers the different texts of one key,
+    ``points`` are the code points of the text that stays.
     """
     best = F.min(F.struct(-F.col("points"), F.col("doc_id").isNull(), F.col("doc_id"))).alias("best")
     entries = stored(
         _keyed(documents, key_bits)
         .groupBy("key", "body")
         .agg(best, F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), F.col("best.doc_id").alias("keep_id"), "group_size"),
+        .select(
+            "key",
+            F.sha2("body", 256).alias("text_sha256"),
+            F.col("best.doc_id").alias("keep_id"),
+            (-F.col("best.col1")).alias("points"),
+            "group_size",
+        ),
         "text-entries",
     )
     slot_bits = min(_SLOT_BITS, key_bits)
@@ -80,7 +87,7 @@ def text_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: i
         .join(directory, "slot")
         .repartition("depth", "bucket")
         .withColumn("chain", F.row_number().over(chain))
-        .select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "group_size"),
+        .select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "points", "group_size"),
         "text-index",
     )
 
@@ -106,6 +113,17 @@ def exact_duplicates(
 
 
 def keep_one_copy(documents: DataFrame) -> DataFrame:
-    """The documents with one row per distinct text."""
-    dropped = exact_duplicates(documents).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents with one row per distinct text, chosen as in :func:`exact_duplicates`.
+
+    Of rows that repeat both the id and the text that stays, any one is taken.
+    """
+    copied = text_index(documents).where("group_size > 1").select(
+        F.col("key").alias("_key"), F.col("text_sha256").alias("_sha256"), F.col("keep_id").alias("_keep_id"), F.col("points").alias("_points")
+    )
+    own = _keyed(documents, _KEY_BITS, F.struct(*documents.columns).alias("row"))
+    own = own.select("doc_id", "points", "key", F.sha2("body", 256).alias("sha256"), "row")
+    marked = own.join(copied, (F.col("key") == F.col("_key")) & (F.col("sha256") == F.col("_sha256")), "left")
+    chosen = F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("points") == F.col("_points"))
+    single = marked.where("_key IS NULL").select("row.*")
+    best = marked.where(F.col("_key").isNotNull() & chosen).dropDuplicates(["key", "sha256"]).select("row.*")
+    return single.union(best)

@@ -96,3 +96,28 @@ def test_odd_rows_do_not_fail(spark):
         assert near_dedup.near_duplicates(frame).count() == frame.count()
         assert exact_dedup.exact_duplicates(frame).count() == frame.count()
         assert near_dedup.keep_one_of_each(frame).columns == exact_dedup.keep_one_copy(frame).columns == frame.columns
+
+
+LONG = " ".join(WORDS)
+REPEATS = [
+    (1, "same text here", "s", "x"),
+    (2, "same  text\nhere", "s", "x"),  # more code points: this one stays
+    (3, "same text here", "s", "x"),
+    (3, "a text of its own", "s", "x"),  # shares only the id with a dropped row
+    (None, "same text here", "s", "x"),
+    (7, "twice", None, None),
+    (7, "twice", None, None),
+]
+
+
+def test_one_copy_stays_where_ids_repeat(spark):
+    kept = exact_dedup.keep_one_copy(spark.createDataFrame(REPEATS, SCHEMA)).select("doc_id", "text").collect()
+    expected = [REPEATS[i][:2] for i in (1, 3, 5)]
+    assert sorted(map(tuple, kept)) == sorted(expected)
+
+
+def test_one_near_copy_stays_where_ids_repeat(spark):
+    rows = [(5, "short and different", "s", "x"), (8, LONG, "s", "x"), (9, LONG + " end", "s", "x"), (10, "short and different", "s", "x")]
+    rows += [(10, "a text of its own", "s", "x")]  # shares only the id with a dropped row
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(5, "short and different"), (8, LONG), (10, "a text of its own")]
