@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from millsense.llm.text import encode, window_hashes, word_edges, word_hashes
 from millsense.session import ship_package
@@ -27,6 +28,18 @@ MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
 SMOOTHING = 0.5
 
+#: What is returned of every text, with its type.
+VERDICT = {
+    "n_words": "long",
+    "word_chars": "long",
+    "n_symbols": "long",
+    "n_dup_lines": "long",
+    "n_repeat_words": "long",
+    "log_ratio": "double",
+    "base_failed": "boolean",
+    "kept": "boolean",
+}
+
 _SYMBOLS = bytes(b in b"#*$%&|<>" for b in range(256))
 _CONTINUES = bytes(0x80 <= b < 0xC0 for b in range(256))
 _STRIP = " \t\n\x0b\x0c\r"
@@ -113,18 +126,23 @@ def word_facts(text: str | None) -> tuple[int, int, int]:
     return len(starts), int((ends - starts).sum() - continued), int(symbols)
 
 
-def _scorer(ratios: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def judge(text: str | None, ratios: np.ndarray, min_score: float) -> tuple:
+    """The facts and the verdict of one text, in the order of ``VERDICT``."""
+    buckets = gram_buckets(text)
+    ratio = float(ratios[buckets].mean()) if len(buckets) else 0.0
+    words, chars, symbols = word_facts(text)
+    repeated = repeated_words(text)
+    failed = words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PCT * words
+    return words, chars, symbols, repeated_lines(text), repeated, ratio, failed, not failed and ratio >= min_score
+
+
+def _judges(ratios: np.ndarray, min_score: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                buckets = gram_buckets(text)
-                ratio = float(ratios[buckets].mean()) if len(buckets) else 0.0
-                rows.append((doc_id, *word_facts(text), repeated_lines(text), repeated_words(text), ratio))
-            columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio"]
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+            rows = [(doc_id, *judge(text, ratios, min_score)) for doc_id, text in zip(batch["doc_id"], batch["text"])]
+            yield pd.DataFrame(rows, columns=["doc_id", *VERDICT]).astype({"doc_id": "Int64"})
 
-    return score
+    return run
 
 
 def quality_rules(documents: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -141,16 +159,19 @@ def quality_rules(documents: DataFrame, labels: DataFrame, min_score: float = MI
     base rules reject. Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    ratios = log_ratios(documents, labels)
-    scored = documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        _scorer(ratios.astype(np.float32)),
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double",
+    ratios = log_ratios(documents, labels).astype(np.float32)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        _judges(ratios, min_score), ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in VERDICT.items())])
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= min_score))
 
 
-def keep_good_text(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the quality rules keep."""
-    rejected = quality_rules(documents, labels).where("NOT kept").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+def keep_good_text(documents: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents that :func:`quality_rules` keeps; every row is judged where it is read, without a join."""
+    ship_package(documents.sparkSession)
+    ratios = log_ratios(documents, labels).astype(np.float32)
+
+    @pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series([judge(text, ratios, min_score)[-1] for text in texts], dtype=bool)
+
+    return documents.where(good("text"))
