@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millsense.llm.tables import stored
 from millsense.session import ship_package
 
 #: Labelled documents that the lexicons and the classifier are fitted on, at most.
@@ -166,8 +167,8 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit on documents with a label in ``labels(doc_id, toxic)``.
 
-    The sample takes the labels with the smallest hashed ids and is bounded, so
-    it is broadcast and its features fit the driver. Labels choose the stems
+    The sample takes the labels with the smallest hashed ids, with one text
+    each. It is bounded, so it is broadcast and its features fit the driver. Labels choose the stems
     and the share of toxic documents; the classifier learns from posteriors.
     """
     ship_package(documents.sparkSession)
@@ -177,7 +178,8 @@ def learn_toxicity(
         .orderBy(F.xxhash64("_labelled"), "_labelled")
         .limit(sample_documents)
     )
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")).select("text", "toxic")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
+    sample = stored(labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")), "toxicity-sample")
     stems = learn_stems(sample)
     share = chosen.agg(F.avg("toxic")).first()[0]
     if not stems:
