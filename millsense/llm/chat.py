@@ -59,8 +59,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         F.col("a_before").bitwiseXOR(F.bit_xor("a").over(upto)).alias("key_a"),
         F.col("b_before").bitwiseXOR(F.bit_xor("b").over(upto)).alias("key_b"),
     ]
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n").alias("n_turns"), F.bit_xor("part_a").alias("key_a"), F.bit_xor("part_b").alias("key_b")
+    whole = stored(
+        parts.groupBy("conv_id").agg(
+            F.sum("n").alias("n_turns"), F.bit_xor("part_a").alias("key_a"), F.bit_xor("part_b").alias("key_b")
+        ),
+        "conversation-keys",
     )
     prefixes = (
         marks.join(starts, ["conv_id", "part"])
@@ -87,7 +90,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     belong to no conversation and are left out. Other columns are ignored.
     """
     turns = stored(_turns(conversations), "turns")
-    kept = turns.join(maximal_conversations(turns), "conv_id")
+    # Dealt out by part before grouping, so that a very long conversation is not gathered in one task.
+    kept = turns.join(maximal_conversations(turns), "conv_id").repartition("conv_id", "part")
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
     safe = lambda text: F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
     rendered = F.transform(

@@ -79,6 +79,8 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         top = self.open[-1]
+        if tag in _VOID and top.hidden:
+            return
         if tag == "br":
             top.inline.append("\n") if top.tag == "pre" else self._block().end_line()
             return

@@ -63,12 +63,12 @@ def match_statements(spark: SparkSession, statements: DataFrame) -> DataFrame:
     used = passages.select("terms", "pages").union(templates.select("terms", F.lit(1).cast("long")))
     # Repeats of one statement say little about how telling its terms are, so pages count by their logarithm.
     load = F.log1p("pages")
-    total = used.agg(F.sum(load).alias("total"))
+    total = F.lit(used.agg(F.sum(load)).first()[0])
     frequency = used.select(load.alias("load"), F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
         F.sum("load").alias("load")
     )
     weights = stored(
-        frequency.crossJoin(F.broadcast(total)).select("term", (F.log(F.col("total") / F.col("load")) + 1).alias("idf")),
+        frequency.select("term", (F.log(total / F.col("load")) + 1).alias("idf")),
         "term-weights",
     )
     ours = _weighted(passages, weights, "statement")
@@ -109,19 +109,20 @@ def scan_licenses(pages: DataFrame) -> DataFrame:
     best = F.max(F.struct("cosine", "license", "statement")).alias("own")
     own = stored(said.join(matched, "statement").groupBy("page_id", "path").agg(best), "own-licences")
     name, folder = F.regexp_extract("path", r"([^/]*)$", 1), F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    declared = (
-        own.where(name.rlike(_INDEX) & (folder != ""))
-        .groupBy(folder.alias("folder"))
-        .agg(F.max("own").alias("declared"))
+    # Both lookup tables are written before they are joined, so that Spark can split a host or path with very many pages.
+    declared = stored(
+        own.where(name.rlike(_INDEX) & (folder != "")).groupBy(folder.alias("folder")).agg(F.max("own").alias("declared")),
+        "declared-licences",
     )
     steps = F.split("path", "/")
     above = files.select("path").distinct().select(
         "path", F.explode(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))).alias("folder")
     )
-    nearest = (
+    nearest = stored(
         above.join(declared, "folder")
         .groupBy("path")
-        .agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "declared")).alias("near"))
+        .agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "declared")).alias("near")),
+        "nearest-licences",
     )
     found = (
         files.select("page_id", "url", "path")

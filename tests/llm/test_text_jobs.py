@@ -89,6 +89,10 @@ def test_quality_rejects_text_unlike_the_trusted_corpus(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality.quality_rules(docs(spark, good + junk), labels).where("kept").collect()}
     assert kept == set(range(60))
+    repeated = docs(spark, good + junk + [(3, "too short", "s"), (None, good[0][1], "s"), (None, None, None)])
+    stay = quality.keep_good_text(repeated, labels)
+    assert stay.columns == repeated.columns
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in stay.collect()) == [*((False, i) for i in range(60)), (True, 0)]
 
 
 def test_language_by_nearest_centroid(spark):
@@ -135,6 +139,7 @@ def test_html_layout():
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><script>no</script><div style="display: none">no</div>end<br>of&nbsp;it"""
     expected = "Head\n\none two\n\n- a\n- b\n  1. c\n\nName      | Qty\napple pie | 3\n\nend\nof\xa0it"
     assert html_text.visible_text(html) == expected
+    assert html_text.visible_text("a<span hidden>x<br>y</span>b") == "ab"
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 3000 + "deep" + "</p>" * 50) == "deep"
 
