@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from millsense.llm.tables import stored
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return row[0], row[1]
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either the end ``b`` of links or has a single one, as its ``a``."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.agg(F.count_if((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1)))).first()[0]
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
@@ -24,16 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of every node at its smallest neighbour, then does the same for
     the smaller ones; the edges turn into stars around the smallest node of
     each component after a number of passes that grows with the logarithm of
-    the longest chain. Both steps group with partial aggregation. The smallest
-    neighbours are written before they are joined: only a join whose two sides
-    are plain shuffles lets Spark split a node with very many links.
+    the longest chain. Links that are stars from the start need no pass. Both
+    steps group with partial aggregation. The smallest neighbours are written
+    before they are joined: only a join whose two sides are plain shuffles lets
+    Spark split a node with very many links.
     """
     stars = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    before = _fingerprint(stars)
-    while before[0]:
+    while not _settled(stars):
         both = stars.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             stars.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
@@ -43,10 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = stored(_smallest_neighbour(outward), "smallest")
         inward = outward.join(low, "u").where("v <> low").select(F.col("v").alias("a"), F.col("low").alias("b"))
         stars = stored(inward.union(low.select(F.col("u").alias("a"), F.col("low").alias("b"))).distinct(), "links")
-        after = _fingerprint(stars)
-        if after == before:
-            break
-        before = after
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

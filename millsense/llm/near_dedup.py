@@ -274,7 +274,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         _links_in_blocks(placed.where(F.col("size") > PAIRED_BUCKET), docs)
     )
 
-    merged = connected_components(links.union(more))
+    merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     labels = classes.join(merged, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id")
     )
