@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from millsense.session import ship_package
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("head script style template noscript title textarea select datalist svg math iframe object canvas audio video".split())
+_HIDDEN = frozenset("head script style template noscript title select datalist iframe object canvas audio video".split())
+#: Notes about a drawing or formula that browsers do not show.
+_HIDDEN |= frozenset("desc metadata annotation annotation-xml".split())
+#: What can stand in a head; any other start tag ends it.
+_IN_HEAD = frozenset("base link meta title style script noscript template".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
 _BLOCKS = _SPACED | frozenset(
-    "html body div section article aside header footer nav main address form li dt dd tr td th thead tbody tfoot caption figcaption hr details summary legend".split()
+    "html body div section article aside header footer nav main address form li dt dd tr td th thead tbody tfoot caption figcaption hr details summary legend textarea".split()
 )
 #: Open elements that a start tag closes, and the elements that shield them.
 _CLOSES = {
@@ -38,6 +42,8 @@ _CLOSES = {
 }
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+#: Elements that keep their line breaks.
+_KEEPS_LINES = ("pre", "textarea")
 #: Columns are padded up to this width; longer cells run on.
 _MAX_PAD = 40
 #: Elements nested deeper than this become siblings, as in browsers.
@@ -58,7 +64,7 @@ class _Element:
     def end_line(self) -> None:
         text = "".join(self.inline)
         self.inline = []
-        text = text.strip("\n") if self.tag == "pre" else _SPACE.sub(" ", text).strip(" ")
+        text = text.strip("\n") if self.tag in _KEEPS_LINES else _SPACE.sub(" ", text).strip(" ")
         if text:
             self.add(text.split("\n"))
 
@@ -78,6 +84,8 @@ class _Page(HTMLParser):
         self.open = [_Element("html", False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         top = self.open[-1]
         if tag in _VOID and top.hidden:
             return
@@ -99,6 +107,8 @@ class _Page(HTMLParser):
             or "hidden" in values
             or bool(_INVISIBLE.search(values.get("style") or ""))
         )
+        if not hidden and (tag == "text" or tag == "tspan" and not values.keys().isdisjoint(("x", "y", "dy"))):
+            self._block().inline.append(" ")  # labels of a drawing stand apart
         self.open.append(_Element(tag, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,9 +120,16 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._end_head()
         if not self.open[-1].hidden:
             self._block().inline.append(data)
 
+    def _end_head(self) -> None:
+        """Close a head that is still open when something visible begins."""
+        if self.open[-1].tag == "head":
+            self._close_to(len(self.open) - 1)
+
     def _block(self) -> _Element:
         """The innermost element that holds lines; inline elements write into it."""
         for element in reversed(self.open):
@@ -122,7 +139,7 @@ class _Page(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         closes, shields = _CLOSES.get(tag, (set(), set()))
-        if tag in _BLOCKS and tag not in ("td", "th", "tr", "li"):
+        if tag in _BLOCKS and tag not in ("td", "th", "tr", "li", "textarea"):
             closes, shields = closes | {"p"}, shields | {"td", "th", "li", "table", "div"}
         last = None
         for depth in range(len(self.open) - 1, 0, -1):

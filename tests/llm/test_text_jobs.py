@@ -144,6 +144,21 @@ def test_html_layout():
     assert html_text.visible_text("<div>" * 3000 + "deep" + "</p>" * 50) == "deep"
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<html><head><title>t</title><meta charset=utf-8><h1>Top</h1><p>text", "Top\n\ntext"),
+        ("<head><style>p {}</style>\n plain <b>words</b>", "plain words"),
+        ("<head><template><p>spare</p></template><script>x</script></head><p>text", "text"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+        ("<svg><title>t</title><text>Start</text><path d='M0'/><text>En<tspan>d</tspan></text></svg>", "Start End"),
+        ("<p>Note <textarea>one\ntwo</textarea> end", "Note\none\ntwo\nend"),
+    ],
+)
+def test_html_shows_what_browsers_show(html, expected):
+    assert html_text.visible_text(html) == expected
+
+
 def test_html_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (None, None, None)], "page_id long, url string, html string")
     assert {r["text"] for r in html_text.extract_pages(pages).collect()} == {"x", ""}
