@@ -24,7 +24,7 @@ _HIDDEN |= frozenset("desc metadata annotation annotation-xml".split())
 #: What can stand in a head; any other start tag ends it.
 _IN_HEAD = frozenset("base link meta title style script noscript template".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
-_BLOCKS = _SPACED | frozenset(
+BLOCKS = _SPACED | frozenset(
     "html body div section article aside header footer nav main address form li dt dd tr td th thead tbody tfoot caption figcaption hr details summary legend textarea".split()
 )
 #: Open elements that a start tag closes, and the elements that shield them.
@@ -133,13 +133,13 @@ class _Page(HTMLParser):
     def _block(self) -> _Element:
         """The innermost element that holds lines; inline elements write into it."""
         for element in reversed(self.open):
-            if element.tag in _BLOCKS:
+            if element.tag in BLOCKS:
                 return element
         return self.open[0]
 
     def _close_implied(self, tag: str) -> None:
         closes, shields = _CLOSES.get(tag, (set(), set()))
-        if tag in _BLOCKS and tag not in ("td", "th", "tr", "li", "textarea"):
+        if tag in BLOCKS and tag not in ("td", "th", "tr", "li", "textarea"):
             closes, shields = closes | {"p"}, shields | {"td", "th", "li", "table", "div"}
         last = None
         for depth in range(len(self.open) - 1, 0, -1):
@@ -155,7 +155,7 @@ class _Page(HTMLParser):
             self._finish(self.open.pop())
 
     def _finish(self, done: _Element) -> None:
-        if done.hidden or done.tag not in _BLOCKS:
+        if done.hidden or done.tag not in BLOCKS:
             return
         done.end_line()
         parent = self._block()

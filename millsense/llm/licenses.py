@@ -1,7 +1,10 @@
 """Licence scan: match statements to licence templates, then inherit along directories.
 
 Every passage of a page that speaks of a licence or copyright is compared with
-short notices of common licences by the cosine of sparse TF-IDF vectors. Pages
+short notices of common licences by the cosine of sparse TF-IDF vectors. A
+passage is a block of text, one of its sentences, or a piece between two tags or
+line breaks, so a notice is found whole even where it holds links or is wrapped,
+and alone even where it stands among other text. Pages
 without a statement take the licence of the nearest directory above them whose
 index page or licence file declares one.
 """
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millsense.llm.html_text import BLOCKS
 from millsense.llm.tables import stored
 
 #: Notices as they stand in file headers, footers and licence files.
@@ -36,6 +40,10 @@ TEMPLATES = [
 MIN_COSINE = 0.6
 _CUE = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribution and use|all rights reserved"
 _TERM = r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"
+#: Tags, and blank lines of plain text, that end a block; other tags and line breaks stand inside one.
+_BLOCK_END = rf"(?i)</?(?:{'|'.join(sorted(BLOCKS | {'head', 'title', 'script', 'style', 'option'}))})(?=[\s/>])[^>]*>|(?<!>)\n[ \t\r]*+\n(?!\s*<)"
+_TAG = r"<[^>]*>"
+_SENTENCE_END = r"(?<=[.!?;])\s+(?=[\p{Lu}\p{N}©(])"
 _INDEX = r"(?i)^(index\.\w+|licen[cs]e.*|copying.*|notice.*)?$"
 
 
@@ -43,6 +51,18 @@ def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
+def _passages(html: Column) -> Column:
+    """Distinct passages of a page that have a cue word: blocks, their sentences, and pieces between tags or line breaks."""
+
+    def tidy(part: Column) -> Column:
+        return F.trim(F.regexp_replace(part, r"\s+", " "))
+
+    blocks = F.filter(F.transform(F.split(html, _BLOCK_END), lambda b: tidy(F.regexp_replace(b, _TAG, " "))), lambda b: b.rlike(_CUE))
+    sentences = F.flatten(F.transform(blocks, lambda b: F.split(b, _SENTENCE_END)))
+    pieces = F.transform(F.split(html, rf"{_TAG}|\n"), tidy)
+    return F.array_distinct(F.filter(F.concat(blocks, sentences, pieces), lambda p: p.rlike(_CUE)))
+
+
 def _weighted(passages: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     """Sparse unit vectors ``(key, term, weight)`` of ``passages(key, terms)``."""
     counts = passages.select(key, F.explode("terms").alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
@@ -59,7 +79,8 @@ def match_statements(spark: SparkSession, statements: DataFrame) -> DataFrame:
     templates = spark.createDataFrame(
         [(k, name, text) for k, (name, text) in enumerate(TEMPLATES)], "template int, license string, text string"
     ).withColumn("terms", _terms("text"))
-    passages = statements.withColumn("terms", _terms("statement"))
+    # A passage can be long and has a row per term, so rows carry its digest.
+    passages = statements.withColumn("terms", _terms("statement")).withColumn("digest", F.sha2("statement", 256))
     used = passages.select("terms", "pages").union(templates.select("terms", F.lit(1).cast("long")))
     # Repeats of one statement say little about how telling its terms are, so pages count by their logarithm.
     load = F.log1p("pages")
@@ -71,15 +92,16 @@ def match_statements(spark: SparkSession, statements: DataFrame) -> DataFrame:
         frequency.select("term", (F.log(total / F.col("load")) + 1).alias("idf")),
         "term-weights",
     )
-    ours = _weighted(passages, weights, "statement")
+    ours = _weighted(passages, weights, "digest")
     theirs = _weighted(templates, weights, "template").withColumnRenamed("weight", "share")
-    cosine = ours.join(theirs, "term").groupBy("statement", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("cosine"))
+    cosine = ours.join(theirs, "term").groupBy("digest", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("cosine"))
     best = F.max(F.struct("cosine", -F.col("template"))).alias("best")
     return (
         cosine.where(F.col("cosine") >= MIN_COSINE)
-        .groupBy("statement")
+        .groupBy("digest")
         .agg(best)
         .join(templates.select((-F.col("template")).alias("_t"), "license"), F.col("best.col2") == F.col("_t"))
+        .join(passages.select("digest", "statement"), "digest")
         .select("statement", "license", F.least("best.cosine", F.lit(1.0)).alias("cosine"))
     )
 
@@ -98,9 +120,8 @@ def scan_licenses(pages: DataFrame) -> DataFrame:
     """
     clean = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("")), r"[?#].*$", ""), r"^\w+://", "")
     files = pages.select("page_id", "url", clean.alias("path"), F.coalesce("html", F.lit("")).alias("html"))
-    passages = F.filter(F.split("html", r"<[^>]*>|\n"), lambda p: p.rlike(_CUE))
     said = stored(
-        files.select("page_id", "path", F.explode(F.array_distinct(F.transform(passages, F.trim))).alias("statement")).distinct(),
+        files.select("page_id", "path", F.explode(_passages(F.col("html"))).alias("statement")).distinct(),
         "licence-statements",
     )
     matched = match_statements(

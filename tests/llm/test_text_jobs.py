@@ -182,3 +182,24 @@ def test_licenses_are_matched_and_inherited(spark):
         5: (None, None, None),
     }
     assert licenses.scan_licenses(pages.limit(0)).count() == 0
+
+
+def test_licenses_with_links_and_wrapped_lines(spark):
+    rows = [
+        (1, "http://a.example/LICENSE.html", "<p>All texts are licensed under\n\n  <a href='/by'>CC BY 4.0</a></p>"),
+        (2, "http://a.example/x.html", "<p>nothing here"),
+        (3, "http://b.example/y.html", "<p>Licensed under the\n   Apache License,\n   Version 2.0</p>"),
+        (4, "http://c.example/z.html", "<p>We write about birds. This work is licensed under <b>CC BY-SA\n4.0</b>. Come again soon, and bring friends.</p>"),
+        (5, "http://d.example/z.html", "<div><a>Home</a> <a>Contact</a> <span>Released under the MIT License</span> <a>Privacy</a> <a>Jobs</a></div>"),
+        (6, "http://e.example/z.html", "<p>Licensed under</p><p>some trees, CC the boss by 4.0 pm</p>"),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: (r["license"], r["origin"]) for r in licenses.scan_licenses(pages).collect()}
+    assert found == {
+        1: ("CC-BY-4.0", "own"),
+        2: ("CC-BY-4.0", "inherited"),
+        3: ("Apache-2.0", "own"),
+        4: ("CC-BY-SA-4.0", "own"),
+        5: ("MIT", "own"),
+        6: (None, None),
+    }
