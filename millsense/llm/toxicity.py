@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from millsense.llm.tables import stored
 from millsense.session import ship_package
 
-#: Labelled documents that the lexicons and the classifier are fitted on, at most.
+#: Distinct labelled texts that the lexicons and the classifier are fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
 STEMS = 512
 LEXICONS = 16
 STEM_LENGTHS = (4, 5, 6)
+#: Distinct toxic texts that must have a stem.
+MIN_TEXTS = 5
 _QUOTES = "\"'([{*_-¿¡„“”«‹"
+_ENDS = _QUOTES + ")]}.,;:!?…»›"
 
 
 class ToxicityModel(NamedTuple):
@@ -43,8 +46,10 @@ def distinct_words(text: str | None) -> tuple[set[str], int]:
 
 
 def word_stems(words: set[str]) -> set[str]:
-    """Beginnings of 4, 5 and 6 letters of the words."""
-    return {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n}
+    """Beginnings of 4, 5 and 6 letters of the words, and shorter words whole, without closing marks."""
+    stems = {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n}
+    short = {word.rstrip(_ENDS) for word in words if len(word) < 7}
+    return stems | {word for word in short if 0 < len(word) < STEM_LENGTHS[0]}
 
 
 def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,10 +66,9 @@ def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_stems(sample: DataFrame, count: int = STEMS) -> list[str]:
     """The stems that point most clearly to toxic documents of ``sample(text, toxic)``.
 
-    A stem must occur in 2 % of the toxic documents and ten times as often as in
-    clean ones, with counts that chance does not explain (a log-likelihood
-    ratio of at least 15). The first rule keeps out the words of a few texts
-    that were copied many times.
+    A stem must occur in five toxic texts and ten times as often as in clean
+    ones, with counts that chance does not explain (a log-likelihood ratio of
+    at least 15). The sample has each text once, so copies add no evidence.
     """
     counts = (
         sample.mapInPandas(_count_stems, "stem string, toxic long, clean long")
@@ -80,7 +84,7 @@ def learn_stems(sample: DataFrame, count: int = STEMS) -> list[str]:
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (every * (1 - share)))
     ).otherwise(0)
     often = F.col("toxic") / totals["toxic"] >= 10 * F.col("clean") / max(totals["clean"], 1)
-    common = F.col("toxic") >= 0.02 * totals["toxic"]
+    common = F.col("toxic") >= MIN_TEXTS
     best = counts.where("stem <> '' AND toxic > 0").where(common & often).withColumn("surprise", surprise).where("surprise >= 15")
     ranked = best.orderBy(F.desc("surprise"), "stem").limit(count)
     return [row["stem"] for row in ranked.select("stem").collect()]
@@ -125,7 +129,8 @@ def label_posteriors(table: np.ndarray, prior: float, rounds: int = 25) -> np.nd
     """
     share = np.clip(prior, 1e-4, 1 - 1e-4)
     posterior = np.clip((table == 1).mean(axis=1) - 0.5 * (table == -1).mean(axis=1), 0, 1)
-    posterior = np.where(posterior >= np.quantile(posterior, 1 - share), 0.9, 0.1)
+    # Where fewer documents have a vote than the share says, the quantile is 0, which all others reach too.
+    posterior = np.where((posterior > 0) & (posterior >= np.quantile(posterior, 1 - share)), 0.9, 0.1)
     cases = [(table == vote).astype(np.float64) for vote in (-1, 0, 1)]
     for _ in range(rounds):
         weight = np.stack([1 - posterior, posterior])
@@ -167,21 +172,34 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit on documents with a label in ``labels(doc_id, toxic)``.
 
-    The sample takes the labels with the smallest hashed ids, with one text
-    each. It is bounded, so it is broadcast and its features fit the driver. Labels choose the stems
-    and the share of toxic documents; the classifier learns from posteriors.
+    The sample takes the distinct texts with the smallest hashes, so copies
+    neither fill it nor count twice; a text has the label that most of its
+    documents have. It is bounded, so it is broadcast and its features fit the
+    driver. Labels choose the stems and the share of toxic documents; the
+    classifier learns from posteriors.
     """
     ship_package(documents.sparkSession)
-    chosen = (
+    # Written before it is joined, so that Spark can split an id with very many rows.
+    marks = stored(
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .select(F.col("doc_id").alias("_labelled"), "toxic")
-        .orderBy(F.xxhash64("_labelled"), "_labelled")
+        .groupBy(F.col("doc_id").alias("_labelled"))
+        .agg(F.avg("toxic").alias("toxic")),
+        "toxicity-labels",
+    )
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("body"))
+    chosen = (
+        texts.select("doc_id", "body")
+        .join(marks, F.col("doc_id") == F.col("_labelled"))
+        .groupBy(F.col("body").alias("_body"))
+        .agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+        .orderBy("_body")
         .limit(sample_documents)
     )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))
-    sample = stored(labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")), "toxicity-sample")
+    sample = stored(
+        texts.join(F.broadcast(chosen), F.col("body") == F.col("_body")).select("text", "toxic").distinct(), "toxicity-sample"
+    )
     stems = learn_stems(sample)
-    share = chosen.agg(F.avg("toxic")).first()[0]
+    share = sample.agg(F.avg("toxic")).first()[0]
     if not stems:
         return ToxicityModel([], np.array([0.0, 0.0, -5.0]))
     rows = sample.select("text").mapInPandas(_tabulator(stems), "row binary").toPandas()["row"]
