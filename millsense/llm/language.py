@@ -101,8 +101,8 @@ def learn_languages(
     """Learn from ``labelled(doc_id, text, lang)``.
 
     Document frequencies cover all rows. The centroids come from a sample of
-    each language that takes distinct texts by a hash of the text, so neither
-    copies nor repeated ids can fill it.
+    each language that takes distinct texts by a hash of the text, at a rate
+    set by their number, so copies and repeated ids neither fill nor thin it.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -117,8 +117,9 @@ def learn_languages(
     )
     total, seen = (counted[0], counted[1:]) if len(counted) else (0.0, np.zeros(1 << GRAM_BITS))
     weights = (np.log((1 + total) / (1 + seen)) + 1).astype(np.float32)
-    sizes = rows.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("rows"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("rows") < 1_000_000 * sample_documents
+    distinct = rows.select(F.col("lang").alias("of"), F.xxhash64("text").alias("body")).distinct()
+    sizes = distinct.groupBy("of").agg(F.count(F.lit(1)).alias("texts"))
+    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) * F.col("texts") < 1_000_000_000 * sample_documents
     sample = rows.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(chance).select("lang", "text").distinct()
     learned = (
         sample.groupBy("lang")
