@@ -1,8 +1,8 @@
 """Quality rules: repetition checks and a log-likelihood ratio against a trusted corpus.
 
 The trusted corpus is a bounded sample of documents labelled good, the raw
-corpus is every document. Both are multinomials over hashed runs of three
-bytes. A document's score is the mean log ratio of its runs: near zero where
+corpus is every document; both count each distinct text once. They are
+multinomials over hashed runs of three bytes. A document's score is the mean log ratio of its runs: near zero where
 the text reads like the trusted corpus, clearly negative where it does not.
 """
 
@@ -72,6 +72,7 @@ def log_ratios(documents: DataFrame, labels: DataFrame, trusted_documents: int =
 
     The sample takes the good labels with the smallest hashed ids. It is
     bounded, so it is broadcast; counts of the raw corpus cover every document.
+    Each distinct text counts once, so a text does not look odd for its copies.
     """
     good = (
         labels.where("quality = 1 AND doc_id IS NOT NULL")
@@ -82,7 +83,9 @@ def log_ratios(documents: DataFrame, labels: DataFrame, trusted_documents: int =
     )
     marked = documents.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
     counts = (
-        marked.select("text", F.col("_good").isNotNull().alias("trusted"))
+        marked.where("text IS NOT NULL")
+        .groupBy("text")
+        .agg(F.max(F.col("_good").isNotNull()).alias("trusted"))
         .mapInPandas(_count_grams, "bucket int, raw long, trusted long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
