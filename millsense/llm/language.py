@@ -3,7 +3,7 @@
 Texts become TF-IDF vectors over hashed runs of three bytes, scaled to length
 one. The vectors of each language's sample form a few clusters; a text gets the
 language of the centroid with the highest cosine. A text farther from its
-centroid than the sample ever was is marked as not accepted.
+centroid than nearly all of the sample is marked as not accepted.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ GRAM_BITS = 13
 CLUSTERS = 3
 #: Documents per language that the centroids are clustered from, on average.
 SAMPLE_DOCUMENTS = 500
+#: Share of the sample that may lie below the least accepted cosine, so that junk in it does not set the limit.
+OUTLYING = 0.02
 UNKNOWN = "und"
 _BATCH = 256
 
@@ -73,6 +75,15 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def least_cosines(vectors: np.ndarray, centroids: np.ndarray) -> list[float]:
+    """Least accepted cosine of every centroid: a low quantile of its own texts, and at most that of all texts."""
+    cosines = vectors @ centroids.T
+    nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+    groups = [best, *(best[nearest == k] for k in range(len(centroids)))]
+    low = [float(np.quantile(group, OUTLYING, method="lower")) if len(group) else 1.0 for group in groups]
+    return [min(low[0], own) for own in low[1:]]
+
+
 def _document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen, total = np.zeros(1 << GRAM_BITS, np.int64), 0
     for batch in batches:
@@ -89,8 +100,7 @@ def _clusterer(weights: np.ndarray, clusters: int) -> Callable[[pd.DataFrame], p
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
         centroids = cluster(vectors, clusters)
-        least = float((vectors @ centroids.T).max(axis=1).min())
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "least": least})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "least": least_cosines(vectors, centroids)})
 
     return run
 
@@ -155,7 +165,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, accepted`` for every row of ``documents(doc_id, text, ...)``.
 
     ``score`` is the cosine to the nearest centroid. ``accepted`` is false
-    where that is below every cosine seen in the language's sample. A text that
+    where that is below nearly all cosines of the centroid's sample. A text that
     is NULL or has no letter is ``und`` with score 0, as is any text when
     nothing was learned. Repeated rows are judged one by one.
     """

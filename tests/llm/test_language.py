@@ -1,5 +1,6 @@
 """Languages learned from uneven samples. All texts are made up for the tests."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from millsense.llm import language
@@ -15,3 +16,14 @@ def test_copies_do_not_thin_the_sample(spark):
     asked = spark.createDataFrame([(1, "the weather and the house"), (2, "das wetter und der garten")], "doc_id long, text string")
     found = language.identify_languages(asked, model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found] == ["en", "de"]
+
+
+def test_junk_in_the_sample_does_not_let_other_languages_pass():
+    words = WORDS["en"].split()
+    texts = [" ".join(words[(i * k + k) % 8] for k in range(1, 30)) for i in range(400)] + ["zzz", "qqqq", "xjx", "vvkv", "0y0"]
+    vectors = language.unit_vectors(texts, np.ones(1 << language.GRAM_BITS, np.float32))
+    centroids = language.cluster(vectors, language.CLUSTERS)
+    least = language.least_cosines(vectors, centroids)
+    other = language.unit_vectors([WORDS["de"] * 5], np.ones(1 << language.GRAM_BITS, np.float32)) @ centroids.T
+    assert other.max() < least[int(other.argmax())]
+    assert other.max() > (vectors @ centroids.T).max(axis=1).min()
