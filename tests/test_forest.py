@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from table_checks import tables_dir
 
-from conftest import tables_dir
 from millsense.operators import forest as forest_ops
 from millsense.operators import outliers as outlier_ops
 from millsense.schema import OUTLIER_FEATURES

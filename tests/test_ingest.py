@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from table_checks import tables_dir
 
 from millsense.functions.features import MissingColumnsError, feature_columns
 from millsense.operators import requests as req
@@ -29,12 +30,12 @@ def test_missing_columns_are_named(spark):
 
 
 def test_feature_formulas(spark):
-    df = spark.createDataFrame([(300.0, 310.0, 1500.0, 40.0, 100.0), (0.0, 310.0, 1.0, 1.0, 1.0)],
+    df = spark.createDataFrame([(250.0, 312.5, 60.0, 50.0, 120.0), (0.0, 300.0, 30.0, 2.0, 3.0)],
                                "air_temp_k double, process_temp_k double, speed_rpm double, torque_nm double, tool_wear_min double")
     rows = df.select(*[c.alias(n) for n, c in feature_columns().items()]).collect()
-    assert rows[0]["temp_diff_k"] == 10.0 and rows[0]["temp_ratio"] == 310.0 / 300.0
-    assert rows[0]["power_w"] == pytest.approx(6283.185, abs=1e-3) and rows[0]["overstrain"] == 4000.0
-    assert rows[1]["temp_ratio"] is None
+    assert rows[0]["temp_diff_k"] == 62.5 and rows[0]["temp_ratio"] == 1.25
+    assert rows[0]["power_w"] == pytest.approx(100 * math.pi) and rows[0]["overstrain"] == 6000.0
+    assert rows[1]["temp_ratio"] is None and rows[1]["power_w"] == pytest.approx(2 * math.pi)
 
 
 def test_request_validation_cases(spark):
@@ -82,7 +83,7 @@ def test_report_written_as_parquet_and_json(spark):
     from millsense.plans import audit
     from millsense.sources.reports import read_json_report
 
-    folder = __import__("conftest").tables_dir("sf0.001")
+    folder = tables_dir("sf0.001")
     report = audit.data_quality_audit(spark, folder)
     path = report.inputFiles()[0].rsplit("/", 1)[0]
     back = read_json_report(spark, path + ".json", "section string, item string, metric string, value double")

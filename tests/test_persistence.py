@@ -5,8 +5,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
+from table_checks import tables_dir
 
-from conftest import tables_dir
 from millsense.operators.preprocess import PopulationScaler, linear_preprocessor
 from millsense.operators.split import eligible_readings
 from millsense.schema import CLASSIFIER_FEATURES, LEAKAGE_COLUMNS, NUMERIC_FEATURES

@@ -1,8 +1,8 @@
 """Physical-plan properties: scoring adds no shuffle, filters reach the scan, columns are pruned."""
 
 from pyspark.sql import functions as F
+from table_checks import tables_dir
 
-from conftest import tables_dir
 from millsense.operators import forest as forest_ops
 from millsense.operators import requests as req
 from millsense.operators.scoring import machine_state
