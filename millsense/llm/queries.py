@@ -16,8 +16,9 @@ from millsense.llm import (
     packing,
     quality,
     toxicity,
+    warc,
 )
-from millsense.llm.tables import read_table
+from millsense.llm.tables import new_folder, read_table
 
 
 def _fold(folds: int) -> Column:
@@ -79,3 +80,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence of every web page, its own or inherited from a directory above."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as the record that web archives hold of it, written and read back."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), new_folder(spark, "web-archives"))
+    return warc.page_records(warc.read_archives(archives))
