@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millsense.session import ensure_rdd_checkpoint_dir
+
+PYTHON_TASKS_CONF = "millsense.python.tasks"
+
 
 def inline_rows(wide: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFrame:
     """Turn a one-row aggregate into one output row per dict.
@@ -44,6 +48,18 @@ def to_long(
     )
 
 
+def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows sorted into ranges of about equal size by ``columns``, with the number of their range as ``_range``.
+
+    Spark takes the limits from a sample of the rows, so ranges stay even
+    however the values are spread. The result is checkpointed: all that
+    builds on it sees the same ranges. A range serves as the bucket of
+    :func:`running_totals`.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*columns).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
 def running_totals(
     df: DataFrame,
     partition_cols: Sequence[str],
@@ -146,14 +162,10 @@ def _order_statistic(values: DataFrame, rank: int, lo: float, hi: float, buckets
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """At least one partition per core before a CPU-heavy Python stage.
+    """The rows dealt out evenly to as many tasks as ``millsense.python.tasks`` names; unset, they stay as read.
 
-    A small table stored as one Parquet row group is read as one partition,
-    which would run a forest walk or kernel sum in a single task. Only then
-    is it spread round-robin; a large input already has more partitions than
-    cores and is left as it is, with no shuffle.
+    Meant for a small table in one Parquet row group, over which a forest walk
+    or kernel sum would otherwise run in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(PYTHON_TASKS_CONF, None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -2,8 +2,8 @@
 
 Counts are grouped aggregations. Curves need running sums of positives and
 negatives over distinct scores from the highest down; those come from
-:func:`millsense.operators.common.running_totals`, which splits the score
-range into buckets so no single task holds a whole model's scores.
+:func:`millsense.operators.common.running_totals` over ranges that hold about
+equally many scores, so no single task holds a whole model's.
 """
 
 from __future__ import annotations
@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millsense.functions.numeric import div_or_zero
-from millsense.operators.common import running_totals
-from millsense.session import ensure_rdd_checkpoint_dir
+from millsense.operators.common import in_ranges, running_totals
 
 # Candidates for the deployed model, in tie-break order; the unweighted
 # logistic regression is never deployed.
 SELECTION_CANDIDATES = ["Logistic Regression (Balanced)", "Random Forest", "XGBoost"]
 
-SCORE_BUCKETS = 1024
-
 
 def confusion_counts(df: DataFrame, model="model", label="label", pred="prediction") -> DataFrame:
     """tn, fp, fn, tp per model over every row."""
@@ -101,14 +98,9 @@ def score_counts(df: DataFrame, model="model", label="label", score="probability
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     ).withColumn("one", F.lit(1).cast("bigint"))
-    # One row per model and distinct score: checkpointed once to the shared
-    # folder, so the branches below reread it instead of rescanning the log.
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    grouped = grouped.checkpoint(eager=True)
-    bucket = F.least(
-        F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(-1)), F.lit(SCORE_BUCKETS)
-    ).cast("int")
-    cum = running_totals(grouped, ["model"], "score", ["pos", "neg", "one"], bucket, descending=True)
+    # One row per model and distinct score, written once for the branches below.
+    grouped = in_ranges(grouped, ["model", "score"])
+    cum = running_totals(grouped, ["model"], "score", ["pos", "neg", "one"], F.col("_range"), descending=True)
     totals = grouped.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.join(totals, on="model").select(
         "model",
@@ -146,21 +138,35 @@ def roc_curve(df: DataFrame, **cols) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, **cols) -> DataFrame:
-    """Trapezoid area under the ROC curve, ties counting half; 0.5 when a class is absent."""
-    sc = score_counts(df, **cols)
-    area = sc.groupBy("model").agg(
+def score_areas(df: DataFrame, model="model", **cols) -> DataFrame:
+    """Both areas of every model: ``roc_auc``, ties counting half, and ``average_precision``, 4 dp.
+
+    The first is the trapezoid area under the ROC curve, 0.5 when a class is
+    absent; the second the sum of recall gain x precision, 0 without positives.
+    A model without any score gets these two values too.
+    """
+    sc = score_counts(df, model=model, **cols)
+    gain = F.when(F.col("pos") > 0, F.col("pos") / F.col("P") * F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(F.lit(0.0))
+    sums = sc.groupBy("model").agg(
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("s"),
+        F.sum(gain).alias("gain"),
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     )
     pn = (F.col("P") * F.col("N")).cast("double")
-    return area.select(
+    every = df.select(F.col(model).alias("model")).distinct()
+    return every.join(sums, "model", "left").select(
         "model",
         F.round(F.when(pn > 0, F.col("s") / pn).otherwise(F.lit(0.5)), 4).alias("roc_auc"),
+        F.round(F.when(F.col("P") > 0, F.col("gain")).otherwise(F.lit(0.0)), 4).alias("average_precision"),
     )
 
 
+def roc_auc(df: DataFrame, **cols) -> DataFrame:
+    """Area under each model's ROC curve, as :func:`score_areas` gives it."""
+    return score_areas(df, **cols).select("model", "roc_auc")
+
+
 def pr_curve(df: DataFrame, **cols) -> DataFrame:
     """Precision and recall per distinct score, the (recall 0, precision 1) end point and the baseline."""
     sc = score_counts(df, **cols)
@@ -189,26 +195,21 @@ def pr_curve(df: DataFrame, **cols) -> DataFrame:
 
 
 def average_precision(df: DataFrame, **cols) -> DataFrame:
-    """Step-sum area under the PR curve: sum of recall gain x precision; 0 without positives."""
-    sc = score_counts(df, **cols)
-    terms = F.when(
-        F.col("pos") > 0,
-        (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp"))),
-    ).otherwise(F.lit(0.0))
-    ap = sc.groupBy("model").agg(F.sum(terms).alias("s"), F.first("P").alias("P"))
-    return ap.select(
-        "model", F.round(F.when(F.col("P") > 0, F.col("s")).otherwise(F.lit(0.0)), 4).alias("average_precision")
-    )
+    """Average precision of each model, as :func:`score_areas` gives it."""
+    return score_areas(df, **cols).select("model", "average_precision")
 
 
 # ---------------------------------------------------------------- model comparison
 
 
+def six_metrics(df: DataFrame, model="model") -> DataFrame:
+    """Accuracy, precision, recall, F1 and both areas of every model, 4 dp."""
+    return binary_metrics(df, model).join(score_areas(df, model), "model")
+
+
 def compare_models(df: DataFrame) -> DataFrame:
     """Six holdout metrics per model, ranked by rounded F1 descending, then by name."""
-    metrics = binary_metrics(df).join(roc_auc(df), on="model", how="left").join(
-        average_precision(df), on="model", how="left"
-    )
+    metrics = six_metrics(df)
     # One row per model: ranking them together is bounded by the model count.
     order = Window.orderBy(F.col("f1").desc(), F.col("model").asc())
     return metrics.select(

@@ -28,6 +28,6 @@ WITH g AS (
     round(coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0), 4) AS f1
   FROM cm
 )
-SELECT b.model, accuracy, precision, recall, f1, a.roc_auc, a.average_precision,
+SELECT b.model, accuracy, precision, recall, f1, coalesce(a.roc_auc, 0.5) AS roc_auc, coalesce(a.average_precision, 0) AS average_precision,
   CAST(row_number() OVER (ORDER BY f1 DESC, b.model) AS INTEGER) AS rank
 FROM b LEFT JOIN a ON a.model = b.model

@@ -2,12 +2,13 @@
 
 * The failure classifier is a logistic model stored as ``model_params`` rows
   (``failure_classifier``, ``intercept`` and one coefficient per feature).
+* A classifier trained here is an ML pipeline with its preprocessor.
 * The Isolation Forest is a node table (``outlier_forest``: tree, node,
   depth, size, feature, cut, left_child, right_child) plus ``model_params``
   rows (``outlier_forest``: n_trees, sample_size, contamination, threshold,
   score_min, score_max).
 
-Both are model-sized: the classifier has one row per feature, the forest at
+The tables are model-sized: the logistic classifier has one row per feature, the forest at
 most ``n_trees x (2 x sample_size - 1)`` nodes. Loading checks that bound
 before anything is brought to the driver.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,14 @@ def load_failure_classifier(spark: SparkSession, tables_dir: str) -> dict[str, f
     return params
 
 
+def load_trained_classifier(path: str) -> PipelineModel:
+    """A classifier saved with its preprocessor, as the training jobs write it."""
+    try:
+        return PipelineModel.load(path)
+    except Exception as exc:
+        raise ModelNotFoundError(f"no trained classifier at {path}") from exc
+
+
 @dataclass
 class ForestModel:
     """A flattened Isolation Forest: node arrays over all trees plus calibration."""

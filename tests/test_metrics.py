@@ -3,6 +3,7 @@
 import pytest
 
 from millsense.operators import metrics
+from millsense.operators.common import in_ranges
 
 
 def _log(spark, rows):
@@ -99,3 +100,21 @@ def test_rules_on_probability(spark):
     assert out[5] == ("High", "FAILURE WARNING")
     assert out[6] == ("Low", "FAILURE WARNING")
     assert out[7] == (None, None)
+
+
+def test_model_without_scores_gets_the_areas_of_a_blind_one(spark):
+    df = _log(spark, [("seen", 1, 1, 0.9), ("seen", 0, 0, 0.1), ("unseen", 1, 1, None), ("unseen", 0, 0, None)])
+    found = {r["model"]: (r["roc_auc"], r["average_precision"], r["f1"]) for r in metrics.compare_models(df).collect()}
+    assert found == {"seen": (1.0, 1.0, 1.0), "unseen": (0.5, 0.0, 1.0)}
+
+
+def test_scores_near_zero_are_spread_over_ranges(spark):
+    """Nearly all scores lie below 0.001, as those of a rare class do."""
+    df = spark.range(40_000).selectExpr("'m' AS model", "int(id % 50 = 0) AS label", "0 AS prediction", "id / 5e7 AS probability")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows share a range
+    try:
+        counted = in_ranges(df, ["model", "probability"]).groupBy("_range").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(counted) > 1 and max(r["count"] for r in counted) < 0.5 * 40_000
+    assert metrics.roc_auc(df).first()["roc_auc"] == pytest.approx(0.4994, abs=2e-4)
