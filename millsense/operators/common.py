@@ -48,6 +48,12 @@ def to_long(
     )
 
 
+def counted_once(small: DataFrame) -> DataFrame:
+    """A small aggregate, computed now and checkpointed, so that reports built on it do not read its input again."""
+    ensure_rdd_checkpoint_dir(small.sparkSession)
+    return small.checkpoint()
+
+
 def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows sorted into ranges of about equal size by ``columns``, with the number of their range as ``_range``.
 

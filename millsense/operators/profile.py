@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from pyspark.sql.window import Window
 
 from millsense.functions.features import power_w, temp_diff
-from millsense.operators.common import inline_rows, to_long
+from millsense.operators.common import counted_once, inline_rows, to_long
 from millsense.schema import LABEL, SENSORS, TYPE
 from millsense.session import ensure_rdd_checkpoint_dir, ship_package
 
@@ -40,15 +40,19 @@ def _long_values(df: DataFrame, columns: dict[str, Column], keep: list[str] | No
 # ---------------------------------------------------------------- rates per type
 
 
-def failure_rate_by_type(df: DataFrame) -> DataFrame:
-    """Readings with a label, failures and failure percentage for L, M and H."""
+def _type_rate_aggs() -> list[Column]:
     label = F.col(LABEL)
     aggs = []
     for t in PRODUCT_TYPES:
         is_t = F.col(TYPE) == t
         aggs.append(F.count_if(is_t & label.isNotNull()).alias(f"_r_{t}"))
         aggs.append(F.count_if(is_t & (label == 1)).alias(f"_f_{t}"))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def failure_rate_by_type(df: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    """Readings with a label, failures and failure percentage for L, M and H."""
+    wide = df.agg(*_type_rate_aggs()) if wide is None else wide
     rows = [
         {
             "type": F.lit(t),
@@ -112,13 +116,17 @@ def condition_indicators(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- medians and box plots
 
 
-def medians_by_label(df: DataFrame) -> DataFrame:
-    """Median of each sensor for labels 0 and 1, 2 dp; NULL when a group is empty."""
+def _median_aggs() -> list[Column]:
     aggs = []
     for s in SENSORS:
         for lab in (0, 1):
             aggs.append(F.median(F.when(F.col(LABEL) == lab, F.col(s))).alias(f"_m_{s}_{lab}"))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def medians_by_label(df: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    """Median of each sensor for labels 0 and 1, 2 dp; NULL when a group is empty."""
+    wide = df.agg(*_median_aggs()) if wide is None else wide
     rows = [
         {
             "sensor": F.lit(s),
@@ -214,11 +222,15 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     return inline_rows(wide, rows)
 
 
-def target_correlations(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def _target_aggs(columns: list[str]) -> list[Column]:
+    label = F.col(LABEL).cast("double")
+    return [_pearson(F.col(c).cast("double"), label).alias(f"_t_{c}") for c in columns]
+
+
+def target_correlations(df: DataFrame, columns: list[str] | None = None, wide: DataFrame | None = None) -> DataFrame:
     """Correlation of each column with the label, 4 dp, ranked by signed value."""
     columns = columns or CORRELATION_COLUMNS
-    label = F.col(LABEL).cast("double")
-    wide = df.agg(*[_pearson(F.col(c).cast("double"), label).alias(f"_t_{c}") for c in columns])
+    wide = df.agg(*_target_aggs(columns)) if wide is None else wide
     rows = [
         {"feature": F.lit(c), "r_raw": F.col(f"_t_{c}").cast("double"), "pos": F.lit(i)}
         for i, c in enumerate(columns)
@@ -233,14 +245,18 @@ def target_correlations(df: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def eda_profile(df: DataFrame) -> DataFrame:
-    """Class balance, failure rate per type, medians per label and label correlations, long form."""
+    """Class balance, failure rate per type, medians per label and label correlations, long form.
+
+    Reads the table twice: to count labels, and for all single-row statistics together.
+    """
     from millsense.operators.quality import class_balance
 
+    wide = counted_once(df.agg(*_type_rate_aggs(), *_median_aggs(), *_target_aggs(CORRELATION_COLUMNS)))
     parts = [
         to_long(class_balance(df), "class_balance", ["label"], ["count", "percentage", "imbalance_ratio"]),
-        to_long(failure_rate_by_type(df), "failure_rate_by_type", ["type"], ["readings", "failures", "failure_pct"]),
-        to_long(medians_by_label(df), "medians_by_label", ["sensor", "label"], ["median"]),
-        to_long(target_correlations(df), "target_correlations", ["feature"], ["r", "rank"]),
+        to_long(failure_rate_by_type(df, wide), "failure_rate_by_type", ["type"], ["readings", "failures", "failure_pct"]),
+        to_long(medians_by_label(df, wide), "medians_by_label", ["sensor", "label"], ["median"]),
+        to_long(target_correlations(df, wide=wide), "target_correlations", ["feature"], ["r", "rank"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -1,8 +1,8 @@
 """Data-quality audit of raw telemetry.
 
-Each check is a standalone query, and :func:`data_quality_audit` fuses the
-single-row checks into one wide aggregation (one scan, one shuffle of a
-single partial row per task) before reshaping everything into long form
+Each check is a standalone query. :func:`data_quality_audit` reads the table
+three times: for all single-row checks together, for the mix of types and
+labels, and for the repeats. It then reshapes everything into long form
 ``(section, item, metric, value)``.
 
 Inputs are curated telemetry (see :mod:`millsense.sources.telemetry`) unless
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from millsense.functions.numeric import pct
-from millsense.operators.common import inline_rows, to_long
+from millsense.operators.common import counted_once, inline_rows, to_long
 from millsense.schema import FLAGS, KEY, LABEL, PRODUCT_ID, SENSOR_BOUNDS, SENSORS, TYPE
 
 # ---------------------------------------------------------------- missing values
@@ -82,36 +82,33 @@ def duplicate_counts(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- category mix
 
 
-def category_distribution(df: DataFrame) -> DataFrame:
+def type_label_counts(df: DataFrame) -> DataFrame:
+    """Readings per stored type and label, counted once for the reports below."""
+    return counted_once(df.groupBy(TYPE, LABEL).agg(F.count(F.lit(1)).alias("n")))
+
+
+def category_distribution(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count and percentage of each stored type value; case and spaces matter."""
-    counts = df.where(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.select(
-        F.col(TYPE).alias("type"),
-        F.col("count").cast("bigint").alias("count"),
-        pct(F.col("count"), total, 2).alias("percentage"),
-    )
+    counts = type_label_counts(df) if counts is None else counts
+    types = counts.where(F.col(TYPE).isNotNull()).groupBy(F.col(TYPE).alias("type")).agg(F.sum("n").alias("count"))
+    total = counts.where(F.col(TYPE).isNotNull()).agg(F.sum("n")).scalar()
+    return types.select("type", F.col("count").cast("bigint").alias("count"), pct(F.col("count"), total, 2).alias("percentage"))
 
 
 # ---------------------------------------------------------------- class balance
 
 
-def class_balance(df: DataFrame) -> DataFrame:
+def class_balance(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count and percentage per label value, with the n0 / max(n1, 1) imbalance ratio."""
-    counts = df.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.count(F.lit(1)).alias("count"))
-    wide = counts.agg(
-        F.sum("count").alias("_n"),
-        F.coalesce(F.sum(F.when(F.col(LABEL) == 0, F.col("count"))), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum(F.when(F.col(LABEL) == 1, F.col("count"))), F.lit(0)).alias("_n1"),
-    )
-    n = wide.select("_n").scalar()
-    ratio = wide.select(
-        F.round(F.col("_n0").cast("double") / F.greatest(F.col("_n1"), F.lit(1)).cast("double"), 2)
-    ).scalar()
-    return counts.select(
-        F.col(LABEL).cast("int").alias("label"),
+    counts = type_label_counts(df) if counts is None else counts
+    labels = counts.where(F.col(LABEL).isNotNull()).groupBy(F.col(LABEL).cast("int").alias("label")).agg(F.sum("n").alias("count"))
+    of = lambda value: F.coalesce(F.sum(F.when(F.col(LABEL) == value, F.col("n"))), F.lit(0))
+    total = counts.agg(F.sum(F.when(F.col(LABEL).isNotNull(), F.col("n")))).scalar()
+    ratio = counts.agg(F.round(of(0).cast("double") / F.greatest(of(1), F.lit(1)).cast("double"), 2)).scalar()
+    return labels.select(
+        "label",
         F.col("count").cast("bigint").alias("count"),
-        pct(F.col("count"), n, 2).alias("percentage"),
+        pct(F.col("count"), total, 2).alias("percentage"),
         ratio.alias("imbalance_ratio"),
     )
 
@@ -286,8 +283,7 @@ def data_quality_audit(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """All checks in long form plus a pass verdict.
 
     The verdict passes when every bound-violation count and the inversion
-    count are zero; nulls and duplicates do not affect it. The single-row
-    checks share one aggregation over one scan.
+    count are zero; nulls and duplicates do not affect it.
     """
     aggs = (
         _missing_aggs(curated)
@@ -297,7 +293,8 @@ def data_quality_audit(raw: DataFrame, curated: DataFrame) -> DataFrame:
         + [F.count_if(is_inversion()).alias("inversions")]
         + _summary_aggs(False, 0)
     )
-    wide = curated.agg(*aggs)
+    wide = counted_once(curated.agg(*aggs))
+    counts = type_label_counts(curated)
     bounds = _bound_rows(wide)
     inversions = wide.select("inversions")
     verdict = wide.select(
@@ -318,8 +315,8 @@ def data_quality_audit(raw: DataFrame, curated: DataFrame) -> DataFrame:
             [],
             ["exact_duplicates", "udi_duplicates", "product_id_duplicates"],
         ),
-        to_long(category_distribution(curated), "category_distribution", ["type"], ["count", "percentage"]),
-        to_long(class_balance(curated), "class_balance", ["label"], ["count", "percentage", "imbalance_ratio"]),
+        to_long(category_distribution(curated, counts), "category_distribution", ["type"], ["count", "percentage"]),
+        to_long(class_balance(curated, counts), "class_balance", ["label"], ["count", "percentage", "imbalance_ratio"]),
         to_long(_failure_mode_rows(wide), "failure_mode_summary", ["item"], ["count", "rate_pct"]),
         to_long(
             wide.select("rnf_only_no_failure", "failure_no_mode"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -153,18 +153,22 @@ def stratified_folds(
     return ranked.withColumn("fold", F.pmod(F.col("rank") + offset, F.lit(k)).cast("int")).drop("rank")
 
 
-def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:
-    """Per side: readings, normals, failures, failure percentage and imbalance ratio."""
-    agg = split.groupBy("split").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col(label) == 0).alias("normals"),
-        F.count_if(F.col(label) == 1).alias("failures"),
-    )
+def split_summary(spark: SparkSession, counts: dict[int, int], test_share: float = 0.2) -> DataFrame:
+    """Per side: readings, normals, failures, failure percentage and imbalance ratio.
+
+    The sides have exact quotas, so the class counts tell all of it and no
+    reading has to be assigned.
+    """
+    train = train_quotas(counts, test_share)
+    sides = {"train": train, "test": {c: n - train[c] for c, n in counts.items()}}
+    rows = [(side, own.get(0, 0), own.get(1, 0)) for side, own in sides.items() if sum(own.values())]
+    agg = spark.createDataFrame(rows, "split string, normals bigint, failures bigint")
+    agg = agg.withColumn("readings", F.col("normals") + F.col("failures"))
     return agg.select(
         "split",
-        F.col("readings").cast("bigint"),
-        F.col("normals").cast("bigint"),
-        F.col("failures").cast("bigint"),
+        "readings",
+        "normals",
+        "failures",
         F.round(F.try_divide(F.col("failures") * 100.0, F.col("readings").cast("double")), 2).alias("failure_pct"),
         F.round(F.try_divide(F.col("normals").cast("double"), F.col("failures").cast("double")), 2).alias(
             "imbalance_ratio"

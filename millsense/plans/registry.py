@@ -35,10 +35,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 @cache
 def code_fingerprint() -> str:
     """A hash of this package's source, so entries written by older code are not reused."""
+    return source_fingerprint(Path(__file__).resolve().parents[1])
+
+
+def source_fingerprint(package: Path) -> str:
+    """A hash of a package's modules, leaving out the text operators, which keep nothing here."""
     digest = hashlib.sha256()
-    root = Path(__file__).resolve().parents[1]
-    for source in sorted(p for folder in ("operators", "functions", "plans", "sources") for p in (root / folder).rglob("*.py")):
-        digest.update(source.name.encode() + source.read_bytes())
+    for source in sorted(package.rglob("*.py")):
+        place = source.relative_to(package)
+        if place.parts[0] != "llm":
+            digest.update(str(place).encode() + source.read_bytes())
     return digest.hexdigest()
 
 

@@ -12,8 +12,7 @@ from millsense.operators.preprocess import (
     SCALED_SUFFIX,
     PopulationScaler,
     feature_arrays,
-    linear_preprocessor,
-    tree_preprocessor,
+    fit_preprocessors,
 )
 from millsense.schema import KEY, LABEL, NUMERIC_FEATURES
 from millsense.sources.reports import new_run_dir, report_path, write_and_read_back, write_table
@@ -69,13 +68,13 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         prep.split.select(F.col(KEY), F.col(LABEL).cast("int").alias("label"), "split"),
         report_path(run, "split"),
     )
-    write_table(split_ops.split_summary(assigned, "label"), report_path(run, "split_summary"))
+    write_table(split_ops.split_summary(spark, prep.counts, TEST_SHARE), report_path(run, "split_summary"))
     return assigned
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, normals, failures, failure percentage and imbalance per side of the split."""
-    return split_ops.split_summary(prepare(spark, tables_dir).split)
+    return split_ops.split_summary(spark, split_ops.class_counts(eligible_table(spark, tables_dir)), TEST_SHARE)
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +95,10 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine numeric features of every eligible reading, z-scored on all eligible readings."""
-    prep = prepare(spark, tables_dir)
+    eligible = eligible_table(spark, tables_dir)
     from millsense.operators.preprocess import PhysicalFeatures
 
-    feats = PhysicalFeatures().transform(prep.eligible)
+    feats = PhysicalFeatures().transform(eligible)
     scaled_cols = [f"{c}{SCALED_SUFFIX}" for c in NUMERIC_FEATURES]
     scaler = PopulationScaler(inputCols=NUMERIC_FEATURES, outputCols=scaled_cols).fit(feats)
     return scaler.transform(feats).select(KEY, *[F.col(z).alias(c) for c, z in zip(NUMERIC_FEATURES, scaled_cols)])
@@ -107,13 +106,13 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-feature arrays, unscaled and standardised; saves both fitted preprocessors."""
-    prep = prepare(spark, tables_dir)
+    eligible = eligible_table(spark, tables_dir)
     from millsense.operators.preprocess import PopulationScalerModel
 
     run = new_run_dir(spark, "feature_preprocessor")
-    tree_preprocessor().fit(prep.eligible).write().save(report_path(run, "tree_preprocessor"))
-    linear = linear_preprocessor().fit(prep.eligible)
+    tree, linear = fit_preprocessors(eligible)
+    tree.write().save(report_path(run, "tree_preprocessor"))
     linear.write().save(report_path(run, "linear_preprocessor"))
     scaler = next(stage for stage in linear.stages if isinstance(stage, PopulationScalerModel))
-    out = feature_arrays(prep.eligible, scaler)
+    out = feature_arrays(eligible, scaler)
     return out.select(KEY, F.col(LABEL).cast("int").alias("label"), "features", "scaled_features")

@@ -9,6 +9,7 @@ from table_checks import tables_dir
 
 from millsense.operators.preprocess import PopulationScaler, linear_preprocessor
 from millsense.operators.split import eligible_readings
+from millsense.plans.registry import source_fingerprint
 from millsense.schema import CLASSIFIER_FEATURES, LEAKAGE_COLUMNS, NUMERIC_FEATURES
 from millsense.session import shared_dir
 from millsense.sources.telemetry import read_telemetry
@@ -47,3 +48,13 @@ def test_scaler_uses_population_deviation(spark):
     zc = [r["z"] for r in PopulationScaler(inputCols=["x"], outputCols=["z"]).fit(const).transform(const).collect()]
     assert zc == [0.0, 0.0]
     assert len(NUMERIC_FEATURES) == 9
+
+
+def test_changed_source_gives_a_new_registry_entry(tmp_path):
+    (tmp_path / "llm").mkdir()
+    (tmp_path / "schema.py").write_text("SENSORS = ['a']")
+    before = source_fingerprint(tmp_path)
+    (tmp_path / "llm" / "text.py").write_text("X = 1")
+    assert source_fingerprint(tmp_path) == before
+    (tmp_path / "schema.py").write_text("SENSORS = ['a', 'b']")
+    assert source_fingerprint(tmp_path) != before

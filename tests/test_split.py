@@ -21,7 +21,9 @@ def test_split_sizes_and_partition_independence(spark):
     df = _readings(spark, 9661, 339)
     a = split_ops.stratified_split(df.repartition(7), 0.2, 42, counts={0: 9661, 1: 339})
     b = split_ops.stratified_split(df.repartition(3).orderBy(F.rand(5)), 0.2, 42, counts={0: 9661, 1: 339})
-    summary = {r["split"]: r for r in split_ops.split_summary(a).collect()}
+    summary = {r["split"]: r for r in split_ops.split_summary(spark, {0: 9661, 1: 339}, 0.2).collect()}
+    sides = {(r["split"], r["machine_failure"]): r["count"] for r in a.groupBy("split", "machine_failure").count().collect()}
+    assert sides == {(side, label): summary[side][name] for side in summary for label, name in enumerate(["normals", "failures"])}
     assert (summary["train"]["normals"], summary["train"]["failures"]) == (7729, 271)
     assert (summary["test"]["normals"], summary["test"]["failures"]) == (1932, 68)
     assert summary["train"]["imbalance_ratio"] == 28.52 and summary["test"]["imbalance_ratio"] == 28.41
