@@ -21,13 +21,13 @@ TURNS_PER_PART = 1024
 _KEY = ["n_turns", "key_a", "key_b"]
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
+def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     return (
         conversations.where("conv_id IS NOT NULL")
         .select("conv_id", turn.alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
         .distinct()
-        .withColumn("part", F.floor(F.col("turn") / TURNS_PER_PART))
+        .withColumn("part", F.floor(F.col("turn") / turns_per_part))
         .withColumn("a", F.xxhash64("turn", "role", "text"))
         .withColumn("b", F.xxhash64(F.lit("second"), "text", "role", "turn"))
     )
@@ -76,20 +76,21 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.groupBy(*_KEY).agg(F.min("conv_id").alias("conv_id")).join(prefixes, _KEY, "left_anti").select("conv_id", "n_turns")
 
 
-def format_chats(conversations: DataFrame) -> DataFrame:
+def format_chats(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render every maximal conversation of ``conversations(conv_id, turn, role, text, ...)``.
 
     Returns ``conv_id, part, n_turns, text``: the turns in order, each as
     ``<|im_start|>role``, a new line, the text and ``<|im_end|>``. A marker that
     occurs inside a text gets a space after its ``<``, so it cannot pose as a
-    turn. A conversation has one row per 1,024 turn numbers.
+    turn. A conversation has one row per ``turns_per_part`` turn numbers: a row
+    holds its text whole, so longer conversations continue in further rows.
 
     Repeated rows count once. Different rows with one turn number all appear,
     ordered by role and text. A missing turn number comes first, a missing role
     reads ``unknown``, a missing text is empty. Rows without a ``conv_id``
     belong to no conversation and are left out. Other columns are ignored.
     """
-    turns = stored(_turns(conversations), "turns")
+    turns = stored(_turns(conversations, turns_per_part), "turns")
     # Dealt out by part before grouping, so that a very long conversation is not gathered in one task.
     kept = turns.join(maximal_conversations(turns), "conv_id").repartition("conv_id", "part")
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))

@@ -134,6 +134,14 @@ def test_chats_keep_only_maximal_conversations(spark):
     assert chat.format_chats(frame.limit(0)).count() == 0
 
 
+def test_long_chats_continue_in_further_rows(spark):
+    rows = [(conv, k, "user", f"turn {k}") for conv, n in ((1, 25), (2, 12)) for k in range(n)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").selectExpr("*", "1 AS part", "'x' AS n_turns")
+    found = chat.format_chats(frame, turns_per_part=10).orderBy("part").collect()
+    assert [(r["conv_id"], r["part"], r["n_turns"]) for r in found] == [(1, 0, 25), (1, 1, 25), (1, 2, 25)]
+    assert re.findall(r"turn \d+", "".join(r["text"] for r in found)) == [f"turn {k}" for k in range(25)]
+
+
 def test_html_layout():
     html = """<title>no</title><h1>Head</h1><p>one <b>two</b><p hidden>no</p><ul><li>a<li>b<ol><li>c</ol></ul>
     <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table><script>no</script><div style="display: none">no</div>end<br>of&nbsp;it"""
@@ -203,3 +211,40 @@ def test_licenses_with_links_and_wrapped_lines(spark):
         5: ("MIT", "own"),
         6: (None, None),
     }
+
+
+@pytest.fixture(scope="module")
+def found_licenses(spark):
+    """Licences of one page per statement, matched together."""
+    frame = spark.createDataFrame([(k, f"http://h{k}.example/a.html", f"<p>{text}</p>") for k, text in enumerate(STATEMENTS)], "page_id long, url string, html string")
+    rows = licenses.scan_licenses(frame.withColumn("license", frame.page_id).withColumn("statement", frame.url)).collect()
+    return {list(STATEMENTS)[r["page_id"]]: r["license"] for r in rows}
+
+
+STATEMENTS = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+    "Licensed under Creative Commons Attribution-ShareAlike 4.0": "CC-BY-SA-4.0",
+    "Licensed under Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
+    "Text is available under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    "All photos: CC BY-ND 4.0 license": "CC-BY-ND-4.0",
+    "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License": "CC-BY-NC-ND-2.5",
+    "Licensed under Creative Commons Attribution": "CC-BY",
+    "This library is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+    "Licensed under the LGPLv3": "LGPL-3.0",
+    "Licensed under the GNU General Public License v2.0": "GPL-2.0",
+    "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+    "Licensed under the BSD 2-Clause License": "BSD-2-Clause",
+    "Distributed under the three-clause BSD licence": "BSD-3-Clause",
+    "Licensed under the Eclipse Public License 2.0": "EPL-2.0",
+    "Licensed under the Eclipse Public License, version 1.0": "EPL-1.0",
+    "Released under the ISC License": "ISC",
+    "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+    "Licensed under the Apache License, Version 9.0": None,
+    "You need a driving licence to rent a car": None,
+}
+
+
+@pytest.mark.parametrize("statement", STATEMENTS)
+def test_terms_and_versions_decide_between_licenses(found_licenses, statement):
+    assert found_licenses[statement] == STATEMENTS[statement]
