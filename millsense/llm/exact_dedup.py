@@ -1,10 +1,11 @@
 """Exact duplicates through an extendible-hash index kept on shared files.
 
-Texts count as equal when they are identical after deleting white space. The
-index holds one entry per distinct text. Its directory maps hash prefixes to
-buckets and doubles, splitting only overfull buckets, until each bucket holds
-a bounded number of entries; one task owns each bucket, a range of hash keys.
-Different texts with the same key are chained in the bucket.
+Texts count as equal when they are identical after deleting white space. A
+directory maps prefixes of their hash keys to buckets. It doubles, splitting
+only overfull buckets, until each bucket holds a bounded number of keys. Then
+every text is sent to its bucket, and the task that owns the bucket decides: it
+groups the texts of its key range byte by byte, chains different texts that
+share a key, and writes one entry per text to the index.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from millsense.llm.tables import stored
 
 BUCKET_ENTRIES = 16_384
+#: Keys that at least one row in so many has are combined before they are sent.
+MAX_COMMON_KEYS = 1000
 _KEY_BITS = 64
 _SLOT_BITS = 20  # the finest directory: a million buckets
 
@@ -55,39 +58,58 @@ def bucket_directory(slots: DataFrame, capacity: int, slot_bits: int = _SLOT_BIT
     return reduce(DataFrame.union, settled)
 
 
-def text_index(documents: DataFrame, capacity: int = BUCKET_ENTRIES, key_bits: int = _KEY_BITS) -> DataFrame:
+def _digests(documents: DataFrame, key_bits: int) -> DataFrame:
+    """``doc_id, key, text_sha256`` per row: all that is needed of a text once its bucket has decided."""
+    return stored(_keyed(documents, key_bits).select("doc_id", "key", F.sha2("body", 256).alias("text_sha256")), "text-digests")
+
+
+def _sent_texts(documents: DataFrame, counts: DataFrame, key_bits: int) -> DataFrame:
+    """The texts for the buckets: ``key, body, best, copies``, with ``best`` the row that stays.
+
+    Texts that many rows share are combined before they are sent, else they would flood
+    the owner of their bucket. These are the keys of at least a thousandth of all rows, so
+    there are at most a thousand of them.
+    """
+    total = counts.agg(F.sum("copies")).first()[0] or 0
+    common = F.broadcast(counts.where(F.col("copies") * MAX_COMMON_KEYS >= total).select("key"))
+    best = F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("unnamed"), "doc_id").alias("best")
+    rows = _keyed(documents, key_bits).select("key", "body", best)
+    combined = rows.join(common, "key", "left_semi").groupBy("key", "body").agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("copies"))
+    return rows.join(common, "key", "left_anti").withColumn("copies", F.lit(1).cast("long")).union(combined)
+
+
+def text_index(
+    documents: DataFrame, digests: DataFrame | None = None, capacity: int = BUCKET_ENTRIES, key_bits: int = _KEY_BITS
+) -> DataFrame:
     """The index: ``bucket, depth, key, chain, text_sha256, keep_id, points, group_size`` per distinct text.
 
-    Grouping compares the texts byte by byte. Copies are combined where they
-    are read, so a text that fills a third of the table reaches its owner as
-    one row per task. ``chain`` numbers the different texts of one key,
-    ``points`` are the code points of the text that stays.
+    ``chain`` numbers the different texts of one key, ``points`` are the code
+    points of the text that stays. ``capacity`` is the number of keys that a
+    bucket may hold before it splits.
     """
-    best = F.min(F.struct(-F.col("points"), F.col("doc_id").isNull(), F.col("doc_id"))).alias("best")
-    entries = stored(
-        _keyed(documents, key_bits)
-        .groupBy("key", "body")
-        .agg(best, F.count(F.lit(1)).alias("group_size"))
-        .select(
+    digests = _digests(documents, key_bits) if digests is None else digests
+    counts = stored(digests.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "key-counts")
+    slot_bits = min(_SLOT_BITS, key_bits)
+    slot = _prefix("key", slot_bits, key_bits)
+    slots = stored(counts.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("entries")), "hash-slots")
+    # At most a million slots of a few bytes.
+    directory = F.broadcast(bucket_directory(slots, capacity, slot_bits))
+    owned = _sent_texts(documents, counts, key_bits).withColumn("slot", slot).join(directory, "slot").repartition("depth", "bucket")
+    # Both steps stay within the buckets: no row moves again.
+    entries = owned.groupBy("depth", "bucket", "key", "body").agg(F.min("best").alias("best"), F.sum("copies").alias("group_size"))
+    entries = entries.withColumn("text_sha256", F.sha2("body", 256))
+    chain = F.row_number().over(Window.partitionBy("depth", "bucket", "key").orderBy("text_sha256"))
+    return stored(
+        entries.select(
+            "bucket",
+            "depth",
             "key",
-            F.sha2("body", 256).alias("text_sha256"),
+            chain.alias("chain"),
+            "text_sha256",
             F.col("best.doc_id").alias("keep_id"),
-            (-F.col("best.col1")).alias("points"),
+            (-F.col("best.points")).alias("points"),
             "group_size",
         ),
-        "text-entries",
-    )
-    slot_bits = min(_SLOT_BITS, key_bits)
-    slot = _prefix("key", slot_bits, key_bits)
-    slots = stored(entries.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("entries")), "hash-slots")
-    directory = bucket_directory(slots, capacity, slot_bits)
-    chain = Window.partitionBy("depth", "bucket", "key").orderBy("text_sha256")
-    return stored(
-        entries.withColumn("slot", slot)
-        .join(directory, "slot")
-        .repartition("depth", "bucket")
-        .withColumn("chain", F.row_number().over(chain))
-        .select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "points", "group_size"),
         "text-index",
     )
 
@@ -103,11 +125,11 @@ def exact_duplicates(
 
     A NULL text counts as empty. A row without ``doc_id`` stays only if no copy
     has an id. Rows that repeat a ``doc_id`` and its text share one decision.
-    Other columns are ignored.
+    Other columns are ignored. An empty table gives no row.
     """
-    index = text_index(documents, capacity, key_bits).select("key", "text_sha256", "keep_id", "group_size")
-    rows = _keyed(documents, key_bits).select("doc_id", "key", F.sha2("body", 256).alias("text_sha256"))
-    return rows.join(index, ["key", "text_sha256"]).select(
+    digests = _digests(documents, key_bits)
+    index = text_index(documents, digests, capacity, key_bits).select("key", "text_sha256", "keep_id", "group_size")
+    return digests.join(index, ["key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -1,5 +1,6 @@
 """Exact and near duplicates against brute force. All texts are made up for the tests."""
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -77,8 +78,24 @@ def test_exact_groups_match_brute_force(spark, key_bits):
     groups: dict[str, list] = {}
     for doc_id, text, *_ in rows:
         groups.setdefault("".join(c for c in text or "" if c not in " \t\n\x0b\x0c\r"), []).append((-len(text or ""), doc_id))
-    expected = {i: (min(g)[1], len(g)) for g in groups.values() for _, i in g}
-    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in found} == expected
+    expected = {i: (min(g)[1], len(g), i == min(g)[1], hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for _, i in g}
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected
+
+
+@pytest.mark.parametrize("common", [1, 4, 10**6])
+def test_buckets_decide_over_colliding_texts(spark, monkeypatch, common):
+    """With 2-bit keys every bucket chains many texts; ``common`` moves texts between both ways to their bucket."""
+    monkeypatch.setattr(exact_dedup, "MAX_COMMON_KEYS", common)
+    rows = [(i, f"text {i % 23}" + " " * (i % 3), "s", "x") for i in range(200)]
+    index = exact_dedup.text_index(spark.createDataFrame(rows, SCHEMA), capacity=1, key_bits=2)
+    found = index.collect()
+    assert len(found) == 23 and sum(r["group_size"] for r in found) == 200
+    chains = {}
+    for r in found:
+        chains.setdefault((r["depth"], r["bucket"], r["key"]), []).append(r["chain"])
+    assert len(chains) <= 4 and all(sorted(chain) == list(range(1, len(chain) + 1)) for chain in chains.values())
+    keepers = {min((-len(t), i) for i, t, *_ in rows if i % 23 == k)[1] for k in range(23)}
+    assert {r["keep_id"] for r in found} == keepers
 
 
 def test_directory_splits_overfull_buckets(spark):
