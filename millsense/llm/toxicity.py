@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millsense.llm.tables import stored
+from millsense.llm.text import window_hashes, word_hashes
 from millsense.session import ship_package
 
 #: Distinct labelled texts that the lexicons and the classifier are fitted on, at most.
@@ -26,8 +27,9 @@ SAMPLE_DOCUMENTS = 20_000
 STEMS = 512
 LEXICONS = 16
 STEM_LENGTHS = (4, 5, 6)
-#: Distinct toxic texts that must have a stem.
+#: Families of toxic texts that must have a stem.
 MIN_TEXTS = 5
+PENALTY = 0.1
 _QUOTES = "\"'([{*_-¿¡„“”«‹"
 _ENDS = _QUOTES + ")]}.,;:!?…»›"
 
@@ -52,26 +54,49 @@ def word_stems(words: set[str]) -> set[str]:
     return stems | {word for word in short if 0 < len(word) < STEM_LENGTHS[0]}
 
 
+def _with_family(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds the smallest hash over three-word runs, which near copies nearly always share."""
+    for batch in batches:
+        runs = [window_hashes(word_hashes(text), 3) for text in batch["text"]]
+        yield batch.assign(family=[int(own.min().view(np.int64)) if len(own) else 0 for own in runs])
+
+
 def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = {0: Counter(), 1: Counter()}
+    """In how many families, toxic and clean, each stem occurs, and for the empty stem the number of texts.
+
+    The texts of a family come one after the other.
+    """
+    seen, own, last = {0: Counter(), 1: Counter()}, {0: set(), 1: set()}, None
+
+    def close() -> None:
+        for toxic, stems in own.items():
+            seen[toxic].update(stems)
+            stems.clear()
+
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            seen[int(toxic)].update(word_stems(distinct_words(text)[0]))
+        for text, toxic, family in zip(batch["text"], batch["toxic"], batch["family"]):
+            if family != last:
+                close()
+            own[int(toxic)] |= word_stems(distinct_words(text)[0])
             seen[int(toxic)][""] += 1
+            last = family
+    close()
     stems = sorted(seen[0].keys() | seen[1].keys())
     if stems:
         yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
 
 
 def learn_stems(sample: DataFrame, count: int = STEMS) -> list[str]:
-    """The stems that point most clearly to toxic documents of ``sample(text, toxic)``.
+    """The stems that point most clearly to toxic documents of ``sample(text, toxic, family)``.
 
     A stem must occur in five toxic texts and ten times as often as in clean
     ones, with counts that chance does not explain (a log-likelihood ratio of
-    at least 15). The sample has each text once, so copies add no evidence.
+    at least 15). Near copies share all their words, so a family of them counts once.
     """
     counts = (
-        sample.mapInPandas(_count_stems, "stem string, toxic long, clean long")
+        sample.repartition("family")
+        .sortWithinPartitions("family")
+        .mapInPandas(_count_stems, "stem string, toxic long, clean long")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
@@ -144,7 +169,12 @@ def label_posteriors(table: np.ndarray, prior: float, rounds: int = 25) -> np.nd
     return posterior
 
 
-def fit_linear(table: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
+def log_odds(share: float) -> float:
+    share = min(max(share, 1e-6), 1 - 1e-6)
+    return float(np.log(share / (1 - share)))
+
+
+def fit_linear(table: np.ndarray, target: np.ndarray, penalty: float = PENALTY, rounds: int = 15) -> np.ndarray:
     """Logistic regression on soft labels by Newton steps; the intercept comes last and is not penalised."""
     rows = np.column_stack([table, np.ones(len(table))]).astype(np.float64)
     ridge = np.full(rows.shape[1], penalty)
@@ -162,21 +192,24 @@ def _tabulator(stems: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = {stem: k for k, stem in enumerate(stems)}
         for batch in batches:
-            yield pd.DataFrame({"row": [features(text, places).astype(np.float16).tobytes() for text in batch["text"]]})
+            table = [features(text, places).astype(np.float16).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "row": table})
 
     return run
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
+    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, stems: int = STEMS
 ) -> ToxicityModel:
     """Fit on documents with a label in ``labels(doc_id, toxic)``.
 
-    The sample takes the distinct texts with the smallest hashes, so copies
+    The sample takes up to half of ``sample_documents`` from the toxic texts and half from the
+    others, so toxic ones are found however rare they are; scores follow their
+    true share. It takes the distinct texts with the smallest hashes, so copies
     neither fill it nor count twice; a text has the label that most of its
     documents have. It is bounded, so it is broadcast and its features fit the
-    driver. Labels choose the stems and the share of toxic documents; the
-    classifier learns from posteriors.
+    driver. Labels choose at most ``stems`` stems and give the share of toxic
+    documents; the classifier learns from posteriors.
     """
     ship_package(documents.sparkSession)
     # Written before it is joined, so that Spark can split an id with very many rows.
@@ -187,24 +220,27 @@ def learn_toxicity(
         "toxicity-labels",
     )
     texts = documents.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("body"))
-    chosen = (
+    labelled = stored(
         texts.select("doc_id", "body")
         .join(marks, F.col("doc_id") == F.col("_labelled"))
         .groupBy(F.col("body").alias("_body"))
-        .agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
-        .orderBy("_body")
-        .limit(sample_documents)
-    )
-    sample = stored(
-        texts.join(F.broadcast(chosen), F.col("body") == F.col("_body")).select("text", "toxic").distinct(), "toxicity-sample"
+        .agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")),
+        "labelled-texts",
     )
-    stems = learn_stems(sample)
-    share = sample.agg(F.avg("toxic")).first()[0]
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    some = [labelled.where(F.col("toxic") == value).orderBy("_body").limit(sample_documents // 2) for value in (0, 1)]
+    chosen = F.broadcast(some[0].union(some[1]))
+    sample = texts.join(chosen, F.col("body") == F.col("_body")).select("text", "toxic").distinct()
+    sample = stored(sample.mapInPandas(_with_family, "text string, toxic int, family long"), "toxicity-sample")
+    stems = learn_stems(sample, stems)
     if not stems:
         return ToxicityModel([], np.array([0.0, 0.0, -5.0]))
-    rows = sample.select("text").mapInPandas(_tabulator(stems), "row binary").toPandas()["row"]
-    table = np.frombuffer(b"".join(map(bytes, rows)), np.float16).reshape(len(rows), -1).astype(np.float32)
-    return ToxicityModel(stems, fit_linear(table, label_posteriors(votes(table), share)))
+    rows = sample.select("toxic", "text").mapInPandas(_tabulator(stems), "toxic int, row binary").toPandas()
+    table = np.frombuffer(b"".join(map(bytes, rows["row"])), np.float16).reshape(len(rows), -1).astype(np.float32)
+    sampled = rows["toxic"].mean()
+    weights = fit_linear(table, label_posteriors(votes(table), sampled))
+    weights[-1] += log_odds(share) - log_odds(sampled)
+    return ToxicityModel(stems, weights)
 
 
 def _scorer(model: ToxicityModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
