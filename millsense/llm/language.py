@@ -1,7 +1,7 @@
 """Language identification by the nearest of several centroids per language.
 
 Texts become TF-IDF vectors over hashed runs of three bytes, scaled to length
-one. The vectors of each language's sample form a few clusters; a text gets the
+one. Digits, punctuation and symbols count as spaces, however many there are. The vectors of each language's sample form a few clusters; a text gets the
 language of the centroid with the highest cosine. A text farther from its
 centroid than nearly all of the sample is marked as not accepted.
 """
@@ -27,6 +27,8 @@ SAMPLE_DOCUMENTS = 500
 OUTLYING = 0.02
 UNKNOWN = "und"
 _BATCH = 256
+#: ASCII letters and all bytes of other characters stay; the rest of ASCII becomes a space.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 class LanguageModel(NamedTuple):
@@ -39,8 +41,9 @@ class LanguageModel(NamedTuple):
 
 
 def gram_counts(text: str) -> np.ndarray:
-    """Counts of a text's hashed three-byte runs, in lower case."""
-    data = np.frombuffer(encode(text.lower()), np.uint8).astype(np.uint32)
+    """Counts of a text's hashed three-byte runs, in lower case, with one space between words."""
+    data = np.frombuffer(b" " + encode(text.lower()).translate(_LETTERS), np.uint8)
+    data = data[1:][(data[1:] != 32) | (data[:-1] != 32)].astype(np.uint32)
     if len(data) < 3:
         data = np.pad(data, (0, 3 - len(data)), constant_values=32)
     runs = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
@@ -113,9 +116,10 @@ def learn_languages(
     Document frequencies cover all rows. The centroids come from a sample of
     each language that takes distinct texts by a hash of the text, at a rate
     set by their number, so copies and repeated ids neither fill nor thin it.
+    Other columns are ignored. From an empty table nothing is learned.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     counted = (
         rows.select("text")
         .mapInPandas(_document_frequency, "bucket int, documents long")
@@ -167,7 +171,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the cosine to the nearest centroid. ``accepted`` is false
     where that is below nearly all cosines of the centroid's sample. A text that
     is NULL or has no letter is ``und`` with score 0, as is any text when
-    nothing was learned. Repeated rows are judged one by one.
+    nothing was learned. Repeated rows are judged one by one. Other columns are
+    ignored.
     """
     ship_package(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
