@@ -82,14 +82,14 @@ def duplicate_counts(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- category mix
 
 
-def type_label_counts(df: DataFrame) -> DataFrame:
-    """Readings per stored type and label, counted once for the reports below."""
-    return counted_once(df.groupBy(TYPE, LABEL).agg(F.count(F.lit(1)).alias("n")))
+def reading_counts(df: DataFrame, *columns: str) -> DataFrame:
+    """Readings per combination of values as ``n``, counted once for the reports below."""
+    return counted_once(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
 
 
 def category_distribution(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count and percentage of each stored type value; case and spaces matter."""
-    counts = type_label_counts(df) if counts is None else counts
+    counts = reading_counts(df, TYPE) if counts is None else counts
     types = counts.where(F.col(TYPE).isNotNull()).groupBy(F.col(TYPE).alias("type")).agg(F.sum("n").alias("count"))
     total = counts.where(F.col(TYPE).isNotNull()).agg(F.sum("n")).scalar()
     return types.select("type", F.col("count").cast("bigint").alias("count"), pct(F.col("count"), total, 2).alias("percentage"))
@@ -100,7 +100,7 @@ def category_distribution(df: DataFrame, counts: DataFrame | None = None) -> Dat
 
 def class_balance(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Count and percentage per label value, with the n0 / max(n1, 1) imbalance ratio."""
-    counts = type_label_counts(df) if counts is None else counts
+    counts = reading_counts(df, LABEL) if counts is None else counts
     labels = counts.where(F.col(LABEL).isNotNull()).groupBy(F.col(LABEL).cast("int").alias("label")).agg(F.sum("n").alias("count"))
     of = lambda value: F.coalesce(F.sum(F.when(F.col(LABEL) == value, F.col("n"))), F.lit(0))
     total = counts.agg(F.sum(F.when(F.col(LABEL).isNotNull(), F.col("n")))).scalar()
@@ -294,7 +294,7 @@ def data_quality_audit(raw: DataFrame, curated: DataFrame) -> DataFrame:
         + _summary_aggs(False, 0)
     )
     wide = counted_once(curated.agg(*aggs))
-    counts = type_label_counts(curated)
+    counts = reading_counts(curated, TYPE, LABEL)
     bounds = _bound_rows(wide)
     inversions = wide.select("inversions")
     verdict = wide.select(
