@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
 
 from millsense.llm.components import connected_components
 from millsense.llm.tables import stored
@@ -33,7 +33,8 @@ BAND_VALUES = 4
 #: 70 is over six standard deviations under the 96 expected at 75 %.
 MIN_AGREEING = 70
 
-#: Buckets of more members compare their documents in blocks instead of as rows of pairs.
+#: Buckets of more members pair their documents over rare shingles only, and
+#: shingles that more documents share compare these in blocks instead of as rows of pairs.
 PAIRED_BUCKET = 32
 BLOCK_DOCUMENTS = 256
 
@@ -174,12 +175,55 @@ def links_between_parts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+@pandas_udf(ArrayType(LongType()))
+def _shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_set(text).view(np.int64) for text in texts])
+
+
+def _rare_meetings(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Where documents of ``members(rep, part)`` can be similar across parts: ``(shingle, rep, part, leads)``.
+
+    Order all shingles from rare to common. Two similar sets then meet early in
+    both: of the larger set, at least 75 % is common to the two, so their first
+    common shingle has that share of the set from it on; of the smaller one it
+    is 6/7, and this document ``leads``. Only documents that share such a shingle
+    need a comparison, one of them leading. Texts that share a template but are
+    not similar meet at its shingles only, which come too late in the order.
+    Shingles within a single part count as the rarest and are left out.
+    """
+    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    sets = members.select("rep", "part").distinct().join(texts, "rep")
+    sets = sets.select("rep", "part", _text_key().alias("text_key"), _shingles("text").alias("shingles"))
+    uses = stored(
+        sets.select("rep", "part", "text_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
+        "shingle-uses",
+    )
+    common = stored(
+        uses.groupBy("shingle")
+        .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("documents"))
+        .where("low < high")
+        .select("shingle", "documents"),
+        "common-shingles",
+    )
+    from_common = Window.partitionBy("rep", "text_key").orderBy(F.desc("documents"), "shingle")
+    places = uses.join(common, "shingle").withColumn("place", F.dense_rank().over(from_common).cast("long"))
+    return stored(
+        places.where(100 * F.col("place") >= MIN_SIMILARITY_PCT * F.col("n")).select(
+            "shingle",
+            "rep",
+            "part",
+            ((100 + MIN_SIMILARITY_PCT) * F.col("place") >= 2 * MIN_SIMILARITY_PCT * F.col("n")).alias("leads"),
+        ),
+        "rare-shingles",
+    )
+
+
 def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links across parts within large buckets ``(band, pivot, rep, part)``.
+    """Links across parts within large groups of documents ``(pivot, rep, part)``.
 
-    Buckets that share documents form one cluster. Its documents are dealt into
+    Groups that share documents form one cluster. Its documents are dealt into
     blocks, and one task compares the documents of two blocks, so neither the
-    rows of a task nor the rows sent out grow with the size of the bucket.
+    rows of a task nor the rows sent out grow with the size of the group.
     """
     clusters = connected_components(members.select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
     sizes = stored(
@@ -221,8 +265,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Documents with equal sets form one class, of which only the smallest
     ``doc_id`` takes part in the search. Every band bucket first compares its
     members with its smallest one; most copies fall into components that way.
-    Buckets that still hold several components then compare all documents across
-    them, large buckets in blocks, so no link inside a bucket is lost.
+    Buckets that still hold several components then compare documents across
+    them: all pairs of a small bucket, and in a large one those that share a
+    shingle rare enough, so no link inside a bucket is lost.
 
     A text that is NULL or has no word has an empty set and stays alone. Rows
     without a ``doc_id`` get the component of their text, NULL if they have no
@@ -265,13 +310,31 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "bucket-sizes",
     )
     placed = stored(placed.join(unsettled, "band"), "unsettled-buckets")
-    small = placed.where(F.col("size") <= PAIRED_BUCKET)
-    left = small.select("band", F.col("rep").alias("a"), F.col("part").alias("a_part"))
-    right = small.select("band", F.col("rep").alias("b"), F.col("part").alias("b_part"))
-    across = left.join(right, "band").where("a > b AND a_part <> b_part").select("a", "b").distinct()
-    across = across.join(stars, ["a", "b"], "left_anti")
+    meetings = _rare_meetings(placed.where(F.col("size") > PAIRED_BUCKET), docs)
+    crowds = stored(
+        meetings.groupBy("shingle")
+        .agg(
+            F.min("rep").alias("pivot"),
+            F.min("part").alias("low"),
+            F.max("part").alias("high"),
+            F.max("leads").alias("led"),
+            F.count(F.lit(1)).alias("size"),
+        )
+        .where("low < high AND led")
+        .select("shingle", "pivot", "size"),
+        "meeting-sizes",
+    )
+    meetings = stored(meetings.join(crowds, "shingle"), "meetings")
+    small = placed.where(F.col("size") <= PAIRED_BUCKET).select(
+        F.col("band").alias("key"), "rep", "part", F.lit(True).alias("leads")
+    )
+    small = small.union(meetings.where(F.col("size") <= PAIRED_BUCKET).select("shingle", "rep", "part", "leads"))
+    left = small.select("key", F.col("rep").alias("a"), F.col("part").alias("a_part"), F.col("leads").alias("a_leads"))
+    right = small.select("key", F.col("rep").alias("b"), F.col("part").alias("b_part"), F.col("leads").alias("b_leads"))
+    across = left.join(right, "key").where("a > b AND a_part <> b_part AND (a_leads OR b_leads)")
+    across = across.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
     more = _confirmed(across, classes, docs).union(
-        _links_in_blocks(placed.where(F.col("size") > PAIRED_BUCKET), docs)
+        _links_in_blocks(meetings.where(F.col("size") > PAIRED_BUCKET), docs)
     )
 
     merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

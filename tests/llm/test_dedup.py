@@ -55,6 +55,35 @@ def test_components_match_brute_force(spark, monkeypatch, paired_bucket):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def template_texts(count: int, shared: int = 240, own: int = 60) -> list[str]:
+    """Texts that agree in most of their words, yet share less than 75 % of their shingles."""
+    page = [f"page{i}" for i in range(shared)]
+    return [" ".join(page + [f"own{n}x{i}" for i in range(own)]) for n in range(count)]
+
+
+@pytest.mark.parametrize("paired_bucket", [32, 1])
+def test_texts_of_one_template_match_brute_force(spark, monkeypatch, paired_bucket):
+    """Some of the texts have a near copy, which differs in its last words, a shorter or a longer one."""
+    monkeypatch.setattr(near_dedup, "PAIRED_BUCKET", paired_bucket)
+    texts = template_texts(60)
+    texts += [t.rsplit(" ", 8)[0] + " other words here" for t in texts[5:12]]
+    texts += [t.rsplit(" ", 20)[0] for t in texts[20:24]]
+    texts += [t + "".join(f" more{i}" for i in range(30)) for t in texts[30:34]]
+    rows = [(i, t, "s", "x") for i, t in enumerate(texts)]
+    rows += [rows[3], (3, "another text under an id that repeats", "s", "x")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    expected = brute_components(rows[:-2])
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: c for i, (_, c) in expected.items()}
+    assert len(set(c for _, c in expected.values())) > 40
+
+
+def test_texts_of_one_template_meet_at_no_shingle(spark):
+    rows = [(i, t, i) for i, t in enumerate(template_texts(50))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, part long")
+    members = frame.select(frame.doc_id.alias("rep"), "part")
+    assert near_dedup._rare_meetings(members, frame).where("leads").count() == 0
+
+
 def test_links_between_parts_join_linked_documents():
     base = WORDS * 2
     group = pd.DataFrame({"a": [1, 2, 3], "part": [1, 2, 3], "text": [" ".join(base), " ".join(base[1:]), "other text here"]})
