@@ -33,8 +33,7 @@ BAND_VALUES = 4
 #: 70 is over six standard deviations under the 96 expected at 75 %.
 MIN_AGREEING = 70
 
-#: Buckets of more members pair their documents over rare shingles only, and
-#: shingles that more documents share compare these in blocks instead of as rows of pairs.
+#: Buckets of more members compare only documents that share a rare shingle, in blocks instead of as rows of pairs.
 PAIRED_BUCKET = 32
 BLOCK_DOCUMENTS = 256
 
@@ -181,7 +180,7 @@ def _shingles(texts: pd.Series) -> pd.Series:
 
 
 def _rare_meetings(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Where documents of ``members(rep, part)`` can be similar across parts: ``(shingle, rep, part, leads)``.
+    """Where documents of ``members(rep, part)`` can be similar across parts: ``(pivot, rep, part)``.
 
     Order all shingles from rare to common. Two similar sets then meet early in
     both: of the larger set, at least 75 % is common to the two, so their first
@@ -189,7 +188,8 @@ def _rare_meetings(members: DataFrame, docs: DataFrame) -> DataFrame:
     is 6/7, and this document ``leads``. Only documents that share such a shingle
     need a comparison, one of them leading. Texts that share a template but are
     not similar meet at its shingles only, which come too late in the order.
-    Shingles within a single part count as the rarest and are left out.
+    Shingles within a single part count as the rarest and are left out. The
+    documents that meet at a shingle have its smallest one as their ``pivot``.
     """
     texts = docs.select(F.col("doc_id").alias("rep"), "text")
     sets = members.select("rep", "part").distinct().join(texts, "rep")
@@ -207,7 +207,7 @@ def _rare_meetings(members: DataFrame, docs: DataFrame) -> DataFrame:
     )
     from_common = Window.partitionBy("rep", "text_key").orderBy(F.desc("documents"), "shingle")
     places = uses.join(common, "shingle").withColumn("place", F.dense_rank().over(from_common).cast("long"))
-    return stored(
+    early = stored(
         places.where(100 * F.col("place") >= MIN_SIMILARITY_PCT * F.col("n")).select(
             "shingle",
             "rep",
@@ -216,10 +216,18 @@ def _rare_meetings(members: DataFrame, docs: DataFrame) -> DataFrame:
         ),
         "rare-shingles",
     )
+    meetings = stored(
+        early.groupBy("shingle")
+        .agg(F.min("rep").alias("pivot"), F.min("part").alias("low"), F.max("part").alias("high"), F.max("leads").alias("led"))
+        .where("low < high AND led")
+        .select("shingle", "pivot"),
+        "meetings",
+    )
+    return stored(early.join(meetings, "shingle").select("pivot", "rep", "part").distinct(), "meeting-documents")
 
 
 def _links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links across parts within large groups of documents ``(pivot, rep, part)``.
+    """Links across parts within groups of documents ``(pivot, rep, part)``.
 
     Groups that share documents form one cluster. Its documents are dealt into
     blocks, and one task compares the documents of two blocks, so neither the
@@ -310,31 +318,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "bucket-sizes",
     )
     placed = stored(placed.join(unsettled, "band"), "unsettled-buckets")
-    meetings = _rare_meetings(placed.where(F.col("size") > PAIRED_BUCKET), docs)
-    crowds = stored(
-        meetings.groupBy("shingle")
-        .agg(
-            F.min("rep").alias("pivot"),
-            F.min("part").alias("low"),
-            F.max("part").alias("high"),
-            F.max("leads").alias("led"),
-            F.count(F.lit(1)).alias("size"),
-        )
-        .where("low < high AND led")
-        .select("shingle", "pivot", "size"),
-        "meeting-sizes",
-    )
-    meetings = stored(meetings.join(crowds, "shingle"), "meetings")
-    small = placed.where(F.col("size") <= PAIRED_BUCKET).select(
-        F.col("band").alias("key"), "rep", "part", F.lit(True).alias("leads")
-    )
-    small = small.union(meetings.where(F.col("size") <= PAIRED_BUCKET).select("shingle", "rep", "part", "leads"))
-    left = small.select("key", F.col("rep").alias("a"), F.col("part").alias("a_part"), F.col("leads").alias("a_leads"))
-    right = small.select("key", F.col("rep").alias("b"), F.col("part").alias("b_part"), F.col("leads").alias("b_leads"))
-    across = left.join(right, "key").where("a > b AND a_part <> b_part AND (a_leads OR b_leads)")
-    across = across.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    small = placed.where(F.col("size") <= PAIRED_BUCKET)
+    left = small.select("band", F.col("rep").alias("a"), F.col("part").alias("a_part"))
+    right = small.select("band", F.col("rep").alias("b"), F.col("part").alias("b_part"))
+    across = left.join(right, "band").where("a > b AND a_part <> b_part").select("a", "b").distinct()
+    across = across.join(stars, ["a", "b"], "left_anti")
     more = _confirmed(across, classes, docs).union(
-        _links_in_blocks(meetings.where(F.col("size") > PAIRED_BUCKET), docs)
+        _links_in_blocks(_rare_meetings(placed.where(F.col("size") > PAIRED_BUCKET), docs), docs)
     )
 
     merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -81,7 +81,7 @@ def test_texts_of_one_template_meet_at_no_shingle(spark):
     rows = [(i, t, i) for i, t in enumerate(template_texts(50))]
     frame = spark.createDataFrame(rows, "doc_id long, text string, part long")
     members = frame.select(frame.doc_id.alias("rep"), "part")
-    assert near_dedup._rare_meetings(members, frame).where("leads").count() == 0
+    assert near_dedup._rare_meetings(members, frame).count() == 0
 
 
 def test_links_between_parts_join_linked_documents():
