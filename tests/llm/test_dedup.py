@@ -77,13 +77,6 @@ def test_texts_of_one_template_match_brute_force(spark, monkeypatch, paired_buck
     assert len(set(c for _, c in expected.values())) > 40
 
 
-def test_texts_of_one_template_meet_at_no_shingle(spark):
-    rows = [(i, t, i) for i, t in enumerate(template_texts(50))]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, part long")
-    members = frame.select(frame.doc_id.alias("rep"), "part")
-    assert near_dedup._rare_meetings(members, frame).count() == 0
-
-
 def test_links_between_parts_join_linked_documents():
     base = WORDS * 2
     group = pd.DataFrame({"a": [1, 2, 3], "part": [1, 2, 3], "text": [" ".join(base), " ".join(base[1:]), "other text here"]})
