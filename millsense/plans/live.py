@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from millsense.operators.preprocess import linear_preprocessor
 from millsense.operators.run_ups import run_ups
 from millsense.operators.scoring import Classifier, with_failure_probability
 from millsense.operators.split import class_counts
+from millsense.operators.survival import runs_between_failures, survival_curve
 from millsense.plans.outliers import score_rows
 from millsense.plans.training import eligible_table
 from millsense.schema import CLASSIFIER_FEATURES, KEY, LABEL, SENSORS, TYPE
@@ -40,6 +42,12 @@ def failure_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def time_between_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of machines still running so many hours after a failure, to plan inspection intervals."""
+    readings = eligible_table(spark, tables_dir).select("machine_id", "read_at", (F.col(LABEL) == 1).alias("failed"))
+    return survival_curve(runs_between_failures(readings))
+
+
 def _valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = req.distinct_requests(read_table(spark, tables_dir, "scoring_requests"))
     return req.validate(distinct, keep=["submitted_at"]).where("is_valid").drop("is_valid", "errors")
@@ -87,6 +95,33 @@ def live_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     return counts.join(measured, "month", "left").select("month", "requests", "labelled", "failures", *_or_undefined())
 
 
+def calibrated_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request with its failure probability corrected by what became of past requests.
+
+    The calibration is an isotonic regression on all requests with a known
+    outcome, saved for later scoring. It is fitted on one weighted row per
+    distinct probability (four decimals), so its size does not grow with the
+    table. Without any known outcome, calibrated probability and risk are NULL.
+    """
+    run = new_run_dir(spark, "calibrated_risk")
+    scored = _predicted(_with_outcomes(spark, tables_dir), load_failure_classifier(spark, tables_dir))
+    scored = scored.select("request_id", "label", F.col("probability").alias("failure_probability"))
+    scored = write_and_read_back(spark, scored, report_path(run, "scored_requests"))
+    known = scored.where("label IS NOT NULL").groupBy("failure_probability").agg(
+        F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    calibrated = F.col("calibrated_probability")
+    if known.isEmpty():
+        scored = scored.withColumn("calibrated_probability", F.lit(None).cast("double"))
+    else:
+        path = report_path(run, "calibration")
+        regression = IsotonicRegression(featuresCol="failure_probability", weightCol="weight", predictionCol="calibrated_probability")
+        regression.fit(known).write().save(path)
+        scored = IsotonicRegressionModel.load(path).transform(scored)
+    risk = F.when(calibrated.isNotNull(), req.outcome_columns(F.round(calibrated, 4))["risk_level"])
+    return scored.select("request_id", "failure_probability", calibrated, risk.alias("risk_level"))
+
+
 def retrain_on_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved classifier against one retrained with past outcomes, both measured on the newest fifth of them.
 

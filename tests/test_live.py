@@ -11,6 +11,7 @@ from table_checks import tables_dir
 from millsense.operators.drift import feature_drift
 from millsense.operators.outcomes import mark_newest, settled_outcomes
 from millsense.operators.run_ups import run_ups
+from millsense.operators.survival import runs_between_failures
 from millsense.plans import live
 
 START = datetime(2026, 1, 5, tzinfo=UTC)
@@ -121,3 +122,39 @@ def test_holdout_takes_no_part_in_the_fit(spark, tmp_path):
     assert all(r["holdout"] == 20 and r["failures"] == 10 for side in found for r in side.values())
     assert found[0]["retrained"]["accuracy"] == pytest.approx(1 - found[1]["retrained"]["accuracy"])
     assert all(sum(r["selected"] for r in side.values()) == 1 for side in found)
+
+
+@pytest.mark.parametrize("span_seconds", [3600, 10**9])
+def test_runs_between_failures_match_brute_force(spark, span_seconds):
+    rng = random.Random(8)
+    rows = [(f"m{rng.choice([0, 0, 1, 2])}", minutes(rng.randrange(0, 9000, 20)), rng.random() < 0.3) for _ in range(300)]
+    rows += [("quiet", minutes(5), False), ("once", minutes(5), True), ("once", None, True)]
+    expected = []
+    for machine in {r[0] for r in rows}:
+        times = sorted({t for m, t, failed in rows if m == machine and failed and t})
+        latest = max(t for m, t, _ in rows if m == machine and t)
+        ends = [*times[1:], latest]
+        expected += [((end - t) // timedelta(hours=1), t != times[-1]) for t, end in zip(times, ends)]
+    frame = spark.createDataFrame(rows, "machine_id string, read_at timestamp, failed boolean").repartition(4)
+    assert sorted(map(tuple, runs_between_failures(frame, span_seconds).collect())) == sorted(expected)
+
+
+def test_calibration_is_the_best_rising_function(spark, tmp_path):
+    """Against the max-min formula of isotonic regression; requests without an outcome lie between or beyond the others."""
+    rng = random.Random(9)
+    rows = [(i, minutes(i), str(20 + i % 50), str(10 * (i % 23))) for i in range(120)]
+    reports = [(i, int(rng.random() < (i % 50) / 50), minutes(999)) for i in range(90)]
+    found = live.calibrated_risk(spark, requests(spark, tmp_path / "known", rows + rows[:9], reports + reports[:5])).collect()
+    assert len(found) == 120
+    outcome = {i: failed for i, failed, _ in reports}
+    groups = {}
+    for r in found:
+        if r["request_id"] in outcome:
+            groups.setdefault(r["failure_probability"], []).append(outcome[r["request_id"]])
+    at = sorted(groups)
+    mean = lambda a, b: np.mean([y for p in at[a : b + 1] for y in groups[p]])
+    best = [max(min(mean(a, b) for b in range(i, len(at))) for a in range(i + 1)) for i in range(len(at))]
+    for r in found:
+        assert r["calibrated_probability"] == pytest.approx(np.interp(r["failure_probability"], at, best), abs=1e-9)
+    unknown = live.calibrated_risk(spark, requests(spark, tmp_path / "unknown", rows, [])).collect()
+    assert len(unknown) == 120 and all(r["calibrated_probability"] is None and r["risk_level"] is None for r in unknown)
