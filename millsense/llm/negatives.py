@@ -135,7 +135,8 @@ def _paired(anchors: tuple[DataFrame, int], candidates: tuple[DataFrame, int]) -
 
     left = sent(anchors[0], candidates[1], "anchors", "candidates")
     right = sent(candidates[0], anchors[1], "candidates", "anchors")
-    pairs = left.join(right, ["anchors", "candidates"]).select("anchors_data", "candidates_data")
+    # Spark knows the size of the blocks, not of their copies, and would take all copies of a small side through its driver.
+    pairs = left.hint("merge").join(right, ["anchors", "candidates"]).select("anchors_data", "candidates_data")
     # One pair is much work and few bytes, so pairs are dealt out one by one.
     return pairs.repartition(anchors[1] * candidates[1])
 

@@ -69,3 +69,12 @@ def test_blocks_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(negatives, "ANCHOR_VALUES", 60)
     monkeypatch.setattr(negatives, "CANDIDATE_VALUES", 400)
     assert sorted(map(tuple, mine_negatives(frame, F.col("vec_id") % 10 == 0).collect())) == whole
+
+
+def test_copies_of_blocks_stay_off_the_driver(spark):
+    from millsense.llm import negatives
+
+    rows = spark.range(500).selectExpr("id AS vec_id", "1L AS label", "array(1D, 2D) AS vector", "array(0L) AS known")
+    pairs = negatives._paired(negatives._blocks(rows, 100, "anchors"), negatives._blocks(rows, 200, "candidates"))
+    assert pairs.count() == 10 * 5
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
