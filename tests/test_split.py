@@ -70,3 +70,25 @@ def test_eligibility_rules(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
     out = {r["udi"]: r["torque_nm"] for r in split_ops.eligible_readings(curate_telemetry(df)).collect()}
     assert out == {1: 40.0, 2: 41.0}
+
+
+def _telemetry(spark, copies):
+    """Made-up readings: 500 plain ones, one delivered many times, a corrected one, and one sent twice with different values at one time."""
+    row = "id AS udi, 'L' AS type, 300D AS air_temp_k, 310D AS process_temp_k, 1500D AS speed_rpm, 40D AS torque_nm, {} AS tool_wear_min, 0 AS machine_failure, {} AS read_at"
+    early, late = "timestamp'2024-01-01 00:00:00'", "timestamp'2024-01-02 00:00:00'"
+    rows = spark.range(500).selectExpr(*row.format("1D", "CAST(NULL AS TIMESTAMP)").split(", "))
+    for key, wear, at, times in [(500, 1, late, copies), (500, 9, early, copies), (501, 1, early, 1), (501, 2, late, 2), (502, 1, late, 1), (502, 2, late, 1)]:
+        rows = rows.union(spark.range(times).selectExpr(f"{key}L AS id").selectExpr(*row.format(f"{wear}D", at).split(", ")))
+    return rows
+
+
+def test_eligible_readings_take_one_shuffle(spark):
+    found = split_ops.eligible_readings(_telemetry(spark, 3))
+    assert {r["udi"]: r["tool_wear_min"] for r in found.collect()} == {i: 1 for i in range(501)} | {501: 2}
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange ") == 1
+
+
+def test_copies_of_a_crowded_reading_count_once(spark):
+    found = split_ops.eligible_readings(_telemetry(spark, 400), rows_per_task=100)
+    assert sorted((r["udi"], r["tool_wear_min"]) for r in found.collect()) == [(i, 1) for i in range(501)] + [(501, 2)]
+    assert found.rdd.getNumPartitions() > 8
