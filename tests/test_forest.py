@@ -115,6 +115,12 @@ def test_every_tree_samples_from_the_whole_table(spark):
     assert distinct > 0.5 * 45_000  # 150 samples of 256 from 45,000 rows cover about 57 % of them
 
 
+def test_samples_are_drawn_in_one_pass(spark):
+    picked = outlier_ops.tree_samples(spark.range(1000), "id", 1000, n_trees=3, sample_size=20)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert picked.count() == 60 and "Range" not in plan  # what reads the samples does not read the table again
+
+
 def test_trained_forest_loads_and_scores_the_same(spark):
     from millsense.plans import outliers, training
     from millsense.sources.reports import new_run_dir
