@@ -12,6 +12,7 @@ from millsense.functions.features import feature_columns
 from millsense.operators import metrics
 from millsense.operators import requests as req
 from millsense.operators import training as tr
+from millsense.operators.common import in_even_tasks
 from millsense.operators.drift import feature_drift
 from millsense.operators.outcomes import mark_newest, settled_outcomes
 from millsense.operators.preprocess import linear_preprocessor
@@ -136,7 +137,9 @@ def retrain_on_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = readings.union(labelled.where("NOT newest").select(*inputs, F.col("label").cast("double")))
     known = write_and_read_back(spark, known, report_path(run, "training_rows"))
     prepared = linear_preprocessor().fit(known)
-    fitted = tr.logistic_fit(prepared.transform(known).select("features", "label"), True, class_counts(known, "label"))
+    counts = class_counts(known, "label")
+    even = in_even_tasks(known, sum(counts.values()), F.monotonically_increasing_id())
+    fitted = tr.logistic_fit(prepared.transform(even).select("features", "label"), True, counts)
     path = report_path(run, "retrained_model")
     PipelineModel(stages=[*prepared.stages, fitted]).write().save(path)
 
