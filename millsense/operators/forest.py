@@ -1,7 +1,7 @@
 """Isolation Forest scoring over DataFrames.
 
 The forest is model-sized (at most trees x (2 x sample size - 1) nodes), so
-it is broadcast once and every task walks all trees for a whole Arrow batch
+it is broadcast once and every task walks all trees for a block of rows
 at a time: one NumPy gather per tree level, not a Python loop per row.
 Scores are plain columns afterwards; flags, labels and the normalised score
 are native expressions.
@@ -27,6 +27,8 @@ from millsense.sources.models import ForestModel
 
 # Euler-Mascheroni constant as used in the average path length c(k).
 EULER_GAMMA = 0.5772156649
+#: Rows walked at a time: their place in every tree then stays in the processor's cache.
+WALK_ROWS = 1000
 
 
 def average_path(k) -> np.ndarray:
@@ -50,7 +52,8 @@ def _walk_arrays(model: ForestModel):
     right = np.where(is_split & (model.right >= 0), model.right, own)
     feature = np.where(is_split, model.feature, 0)
     leaf_path = model.depth + average_path(model.size)
-    model._walk = (feature, model.cut, left, right, leaf_path)
+    children = np.column_stack([right, left]).ravel()  # a node's right child, then its left one
+    model._walk = (feature, model.cut, children, leaf_path)
     return model._walk
 
 
@@ -60,20 +63,23 @@ def mean_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
     A value below the cut goes left, anything else (including NaN, or a
     missing cut) right. A split node whose chosen child is missing ends the
     walk and counts as the row's leaf. All trees advance together, one
-    level per step, for the whole batch.
+    level per step, for a block of rows at a time.
     """
-    n = x.shape[0]
-    if n == 0:
-        return np.zeros(0)
-    feature, cut, left, right, leaf_path = _walk_arrays(model)
-    width = x.shape[1]
-    flat = np.ascontiguousarray(x, dtype=float).ravel()
+    x = np.ascontiguousarray(x, dtype=float)
+    blocks = [_block_path_lengths(model, x[start : start + WALK_ROWS]) for start in range(0, len(x), WALK_ROWS)]
+    return np.concatenate(blocks) if blocks else np.zeros(0)
+
+
+def _block_path_lengths(model: ForestModel, x: np.ndarray) -> np.ndarray:
+    feature, cut, children, leaf_path = _walk_arrays(model)
+    n, width = x.shape
+    flat = x.ravel()
     base = (np.arange(n, dtype=np.int64) * width)[:, None]
-    idx = np.broadcast_to(model.roots, (n, model.n_trees)).copy()
+    idx = np.broadcast_to(model.roots, (n, model.n_trees))
     for _ in range(model.max_depth):
-        values = flat[base + feature[idx]]
-        idx = np.where(values < cut[idx], left[idx], right[idx])
-    return leaf_path[idx].mean(axis=1)
+        below = flat.take(base + feature.take(idx)) < cut.take(idx)
+        idx = children.take(2 * idx + below)
+    return leaf_path.take(idx).mean(axis=1)
 
 
 def raw_scores(model: ForestModel, x: np.ndarray) -> np.ndarray:

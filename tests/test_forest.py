@@ -1,8 +1,10 @@
 """Isolation Forest: scoring against a plain walk, and the laws of a grown forest."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from table_checks import tables_dir
@@ -44,6 +46,26 @@ def test_scores_match_a_plain_walk(spark):
     assert forest_ops.raw_scores(model, x).tolist() == pytest.approx(expected, rel=1e-12)
 
 
+def test_a_long_batch_is_walked_in_small_blocks():
+    """100 trees with one cut each: places in the trees of all 20,500 rows at once would take 16 MB an array."""
+    split = {"depth": 0, "size": 3, "feature": OUTLIER_FEATURES[0], "left_child": 1, "right_child": 2}
+    leaf = {"depth": 1, "feature": None, "cut": None, "left_child": None, "right_child": None}
+    nodes = [row for t in range(100) for row in (
+        {"tree": t, "node": 0, "cut": t / 100, **split}, {"tree": t, "node": 1, "size": 1, **leaf}, {"tree": t, "node": 2, "size": 2, **leaf}
+    )]
+    model = forest_from_nodes(pd.DataFrame(nodes), {"sample_size": 3.0})
+    x = np.zeros((20_500, len(OUTLIER_FEATURES)))
+    x[:, 0] = np.arange(20_500) % 100 / 100
+    forest_ops.mean_path_lengths(model, x[:1])
+    tracemalloc.start()
+    found = forest_ops.mean_path_lengths(model, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    right = np.arange(20_500) % 100 + 1  # trees whose cut is not above the value: a leaf of two rows
+    assert np.allclose(found, 1 + right / 100)
+    assert peak < 10_000_000
+
+
 def test_grown_forest_laws_and_partition_independence(spark):
     rng = np.random.default_rng(0)
     rows = [(int(i), *map(float, rng.normal(size=9))) for i in range(600)]
